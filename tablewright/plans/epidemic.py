@@ -12,10 +12,14 @@ tables; the tests compare the Spark results with them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.numeric import (
+    NUMBER_TEXT_PATTERN,
     percentage,
     round_half_away,
     text_to_double,
@@ -23,7 +27,10 @@ from tablewright.functions.numeric import (
 from tablewright.functions.text import is_blank, is_not_blank
 from tablewright.operators.running import step_running_totals, with_running_total
 from tablewright.operators.versions import latest_per_key
-from tablewright.sources.tables import read_table
+from tablewright.session import work_path
+from tablewright.sources.sinks import write_reports
+from tablewright.sources.snapshots import SnapshotTable
+from tablewright.sources.tables import read_table, table_path
 
 DEATHS = "covid_deaths"
 VACCINATIONS = "covid_vaccinations"
@@ -671,3 +678,246 @@ def unmatched_vaccinations_report(spark: SparkSession, tables_dir: str) -> DataF
     return unmatched_vaccinations(_deaths(spark, tables_dir), _vaccinations(spark, tables_dir))
 
 
+
+
+# ---------------------------------------------------------------- staged and stored results
+
+# Name and typed columns of the staging table of vaccination coverage.
+STAGING_TABLE = "percent_population_vaccinated"
+STAGING_SCHEMA = T.StructType(
+    [
+        T.StructField("location", T.StringType()),
+        T.StructField("date", T.TimestampNTZType()),
+        T.StructField("population", T.DoubleType()),
+        T.StructField("new_vaccinations", T.DoubleType()),
+        T.StructField("rolling_people_vaccinated", T.DoubleType()),
+    ]
+)
+
+
+def staged_coverage(
+    deaths: DataFrame, vaccinations: DataFrame, staging_path: str, table: str = STAGING_TABLE
+) -> DataFrame:
+    """Vaccination coverage computed through a typed staging table.
+
+    The staging table is dropped if it exists, created with five typed
+    columns at ``staging_path`` and filled with the joined rows cast to those
+    types: the date becomes a midnight timestamp and the dose text its
+    number. Coverage is then computed on the rows read back. The insert
+    replaces the table's content, so a second run gives the same table
+    rather than doubled rows.
+    """
+    spark = deaths.sparkSession
+    pairs = vaccination_pairs(deaths, vaccinations)
+    running = with_running_total(pairs, ["location"], "date", "dose", "rolling_people_vaccinated")
+    staged_rows = running.select(
+        *[
+            (F.col("dose") if f.name == "new_vaccinations" else F.col(f.name)).cast(f.dataType).alias(f.name)
+            for f in STAGING_SCHEMA.fields
+        ]
+    )
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGING_SCHEMA.fields)
+    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    spark.sql(f"CREATE TABLE `{table}` ({columns}) USING parquet LOCATION '{staging_path}'")
+    staged_rows.write.insertInto(table, overwrite=True)
+    return spark.table(table).withColumn(
+        "percent_vaccinated",
+        round_half_away(percentage("rolling_people_vaccinated", "population"), 2),
+    )
+
+
+def staged_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staged_coverage(
+        _deaths(spark, tables_dir),
+        _vaccinations(spark, tables_dir),
+        work_path(spark, "epidemic", "staging", STAGING_TABLE),
+    )
+
+
+_DOSE_PAIRS_SQL = """
+WITH pairs AS (
+    SELECT d.location, d.date, d.population,
+           CASE WHEN trim(v.new_vaccinations) = '' THEN 0.0
+                WHEN regexp_full_match(trim(v.new_vaccinations), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN CAST(trim(v.new_vaccinations) AS DOUBLE) END AS dose
+    FROM covid_deaths d JOIN covid_vaccinations v
+      ON d.location = v.location AND d.date = v.date AND d.iso_code = v.iso_code
+    WHERE trim(d.continent) <> ''
+), running AS (
+    SELECT location, date, population, dose,
+           sum(dose) OVER (PARTITION BY location ORDER BY date
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rolling_people_vaccinated
+    FROM pairs
+)
+"""
+
+STAGED_COVERAGE_SQL = _DOSE_PAIRS_SQL + """
+SELECT location, CAST(date AS TIMESTAMP) AS date, population, dose AS new_vaccinations,
+       rolling_people_vaccinated,
+       round(rolling_people_vaccinated / nullif(population, 0) * 100, 2) AS percent_vaccinated
+FROM running
+"""
+
+VIEW_NAME = "vaccination_trends"
+
+
+def vaccination_view_sql(deaths_path: str, vaccinations_path: str, view: str = VIEW_NAME) -> str:
+    """SQL that creates or replaces the stored view of running vaccinations
+    over the two Parquet tables at the given paths.
+
+    The view stores the query, not rows: every read scans the tables again,
+    so it reflects rows added since. Doses are summed per location and day
+    before the running window, so the window's size per location is bounded
+    by the number of days.
+    """
+    return f"""
+CREATE OR REPLACE VIEW `{view}` AS
+WITH pairs AS (
+    SELECT d.location, d.date, d.population,
+           CASE WHEN trim(v.new_vaccinations) = '' THEN CAST(0 AS DOUBLE)
+                WHEN trim(v.new_vaccinations) RLIKE r'{NUMBER_TEXT_PATTERN}'
+                THEN try_cast(trim(v.new_vaccinations) AS DOUBLE) END AS new_vaccinations
+    FROM parquet.`{deaths_path}` d
+    JOIN parquet.`{vaccinations_path}` v
+      ON d.location = v.location AND d.date = v.date AND d.iso_code = v.iso_code
+    WHERE d.continent <> '' AND trim(d.continent) <> ''
+), steps AS (
+    SELECT location, date, sum(new_vaccinations) AS step FROM pairs GROUP BY location, date
+), totals AS (
+    SELECT location, date,
+           sum(step) OVER (PARTITION BY location ORDER BY date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rolling_people_vaccinated
+    FROM steps
+)
+SELECT p.location, p.date, p.population, p.new_vaccinations, t.rolling_people_vaccinated
+FROM pairs p JOIN totals t ON p.location = t.location AND p.date = t.date
+"""
+
+
+def vaccination_view(
+    spark: SparkSession, deaths_path: str, vaccinations_path: str, view: str = VIEW_NAME
+) -> DataFrame:
+    """Create or replace the stored view ``view`` and return its rows read
+    through the catalog."""
+    spark.sql(vaccination_view_sql(deaths_path, vaccinations_path, view))
+    return spark.table(view)
+
+
+def vaccination_view_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vaccination_view(spark, table_path(tables_dir, DEATHS), table_path(tables_dir, VACCINATIONS))
+
+
+VACCINATION_VIEW_SQL = _DOSE_PAIRS_SQL + """
+SELECT location, date, population, dose AS new_vaccinations, rolling_people_vaccinated
+FROM running
+"""
+
+
+# ---------------------------------------------------------------- latest-version tables
+
+def upsert_latest(
+    deliveries: DataFrame, table_path_: str, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Merge ``deliveries`` into the latest-version table at ``table_path_``.
+
+    The table keeps one row per ``key``: the greatest by ``order`` (then by
+    the remaining columns, NULL lowest), so late rows replace older versions
+    whatever their date and exact repeats collapse. Taking the greatest is
+    idempotent and order-free, so applying a delivery twice, in another
+    order, or again after a stop gives the same table. Each merge writes a
+    new snapshot (see :class:`tablewright.sources.snapshots.SnapshotTable`);
+    the previous one stays readable until the new one is complete.
+    """
+    table = SnapshotTable(deliveries.sparkSession, table_path_)
+    current = table.read()
+    merged = deliveries if current is None else current.unionByName(deliveries)
+    return table.commit(latest_per_key(merged, key, order))
+
+
+def daily_upsert(deaths: DataFrame, table_path_: str) -> DataFrame:
+    """Latest delivered version of each (iso_code, location, date) of the
+    daily table, all columns unchanged, aggregate rows kept."""
+    return upsert_latest(deaths, table_path_, DAY_KEY, ["loaded_at"])
+
+
+def daily_upsert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_upsert(_deaths(spark, tables_dir), work_path(spark, "epidemic", "daily_latest"))
+
+
+DAILY_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY iso_code, location, date
+        ORDER BY loaded_at DESC, continent DESC NULLS LAST, population DESC NULLS LAST,
+                 total_cases DESC NULLS LAST, new_cases DESC NULLS LAST,
+                 total_deaths DESC NULLS LAST, new_deaths DESC NULLS LAST,
+                 reproduction_rate DESC NULLS LAST, icu_patients DESC NULLS LAST) AS rn
+    FROM covid_deaths)
+WHERE rn = 1
+"""
+
+
+def vaccination_upsert(vaccinations: DataFrame, table_path_: str) -> DataFrame:
+    """Latest delivered version of each (iso_code, location, date) of the
+    vaccination table; codes differing in case or spaces stay apart and
+    values stay text."""
+    return upsert_latest(vaccinations, table_path_, DAY_KEY, ["loaded_at"])
+
+
+def vaccination_upsert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vaccination_upsert(
+        _vaccinations(spark, tables_dir), work_path(spark, "epidemic", "vaccinations_latest")
+    )
+
+
+VACCINATION_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY iso_code, location, date
+        ORDER BY loaded_at DESC, new_vaccinations DESC NULLS LAST,
+                 total_vaccinations DESC NULLS LAST) AS rn
+    FROM covid_vaccinations)
+WHERE rn = 1
+"""
+
+
+# ---------------------------------------------------------------- the whole exploration
+
+def exploration_reports(deaths: DataFrame, vaccinations: DataFrame) -> dict:
+    """Builders of every report of the exploration, by report name."""
+    return {
+        "epi_rollup_rows": lambda: rollup_rows(deaths),
+        "epi_death_rate": lambda: death_rate(deaths),
+        "epi_infection_rate": lambda: infection_rate(deaths),
+        "epi_peak_infection": lambda: peak_infection(deaths),
+        "epi_deaths_by_country": lambda: deaths_by_country(deaths),
+        "epi_max_deaths_by_continent": lambda: max_deaths_by_continent(deaths),
+        "epi_deaths_by_rollup": lambda: deaths_by_rollup(deaths),
+        "epi_global_totals_guarded": lambda: global_totals_guarded(deaths),
+        "epi_global_totals": lambda: global_totals(deaths),
+        "epi_running_vaccinations": lambda: running_vaccinations(deaths, vaccinations),
+        "epi_vaccination_coverage": lambda: vaccination_coverage(deaths, vaccinations),
+        "epi_total_vaccinations": lambda: total_vaccinations(deaths, vaccinations),
+    }
+
+
+def exploration_run(
+    deaths: DataFrame, vaccinations: DataFrame, out_dir: str, resume: bool = False
+) -> DataFrame:
+    """Write every exploration report to ``out_dir/<report>`` and return
+    (report, row_count) counted from the written tables.
+
+    A rerun replaces each table; with ``resume`` a stopped run keeps the
+    finished tables and writes only the missing ones. The inputs are only
+    read.
+    """
+    reports = exploration_reports(deaths, vaccinations)
+    return write_reports(deaths.sparkSession, reports, out_dir, resume=resume)
+
+
+def exploration_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exploration_run(
+        _deaths(spark, tables_dir),
+        _vaccinations(spark, tables_dir),
+        work_path(spark, "epidemic", "exploration"),
+    )

@@ -21,6 +21,8 @@ from tablewright.operators.fill import fill_from_group, group_donors
 from tablewright.operators.graph import connected_components
 from tablewright.operators.profile import describe_numeric, profile_columns
 from tablewright.operators.versions import first_per_key, number_within_key
+from tablewright.session import work_path
+from tablewright.sources.sinks import write_and_read
 from tablewright.sources.tables import read_table
 
 SALES = "housing_sales"
@@ -284,6 +286,20 @@ def clean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean(_sales(spark, tables_dir))
 
 
+def write_cleaned(sales: DataFrame, out_path: str) -> DataFrame:
+    """Run the cleanup and write the cleaned table to ``out_path``, replacing
+    earlier content; returns the table read back.
+
+    The input is only read, so it stays as it is, and a rerun or a restart
+    after a stop writes the same table again.
+    """
+    return write_and_read(clean(sales), out_path)
+
+
+def cleaned_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_cleaned(_sales(spark, tables_dir), work_path(spark, "housing", "cleaned_sales"))
+
+
 # ---------------------------------------------------------------- checks and reports
 
 VACANT_VALUE_COUNTS_SQL = f"""
@@ -387,6 +403,30 @@ def validate_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_sales(_sales(spark, tables_dir))
 
 
+def quarantine_sales(sales: DataFrame, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Split the sales before the cleanup.
+
+    Writes one row per (UniqueID, reason) of the failing sales to the
+    quarantine table at ``quarantine_path``, replacing earlier content, and
+    returns that table read back together with the sales that have no
+    problem, unchanged and still lazy. Only failing rows are written, so the
+    quarantine stays as small as the problems are.
+    """
+    problems = sale_problems(sales)
+    quarantined = write_and_read(
+        problems.select("UniqueID", F.explode("reasons").alias("reason")), quarantine_path
+    )
+    passing = problems.filter(F.size("reasons") == 0).drop("reasons")
+    return quarantined, passing
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quarantined, _ = quarantine_sales(
+        _sales(spark, tables_dir), work_path(spark, "housing", "quarantine")
+    )
+    return quarantined
+
+
 
 
 

@@ -35,7 +35,9 @@ from tablewright.operators.vocabulary import (
     term_pair_counts,
     term_stats,
 )
-from tablewright.sources.tables import read_postings, read_table
+from tablewright.session import work_path
+from tablewright.sources.sinks import is_complete, write_and_read, write_reports
+from tablewright.sources.tables import load_postings_export, read_postings, read_table, table_path
 
 TERMS = "posting_terms"
 TITLE_INCLUDE = "title_include"
@@ -119,6 +121,27 @@ WITH postings AS (
 
 # ---------------------------------------------------------------- raw postings
 
+def load_postings(raw: DataFrame, out_path: str) -> DataFrame:
+    """Load the postings export into a clean typed table at ``out_path``,
+    replacing earlier content, and return it read back. One row per input
+    row; see :func:`tablewright.sources.tables.load_postings_export`."""
+    return write_and_read(load_postings_export(raw), out_path)
+
+
+def load_postings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(tables_dir, "job_postings"))
+    return load_postings(raw, work_path(spark, "jobs", "postings"))
+
+
+LOAD_POSTINGS_SQL = """
+SELECT * REPLACE (
+    CASE WHEN isnan(min_salary) THEN NULL ELSE min_salary END AS min_salary,
+    CASE WHEN isnan(max_salary) THEN NULL ELSE max_salary END AS max_salary,
+    CASE WHEN isnan(experience_required) THEN NULL ELSE experience_required END AS experience_required)
+FROM job_postings
+"""
+
+
 TITLES_SQL = "SELECT DISTINCT job_title FROM job_postings"
 
 
@@ -662,3 +685,60 @@ def approx_salary_quantiles(final: DataFrame, accuracy: int = 10000) -> DataFram
 def approx_salary_quantiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = _terms(spark, tables_dir)
     return approx_salary_quantiles(final_rows(_postings(spark, tables_dir), terms))
+
+
+# ---------------------------------------------------------------- the whole analysis
+
+def report_builders(postings: DataFrame, role_rows: DataFrame, terms: Vocabulary) -> dict:
+    """Builders of every report of the salary analysis, by report name.
+
+    ``postings`` is the loaded export, ``role_rows`` the role postings with
+    their salary midpoint; the final population is derived from the roles.
+    """
+    final = final_population(role_rows, terms)
+    return {
+        "jobs_titles": lambda: titles(postings),
+        "jobs_profile": lambda: profile(postings),
+        "jobs_filter_counts": lambda: filter_counts(postings, terms),
+        "jobs_summary": lambda: summary(role_rows),
+        "jobs_salary_histogram": lambda: salary_histogram(role_rows),
+        "jobs_salary_by_experience": lambda: salary_by_experience(role_rows),
+        "jobs_experience_histogram": lambda: experience_histogram(role_rows),
+        "jobs_by_specialization": lambda: by_specialization(final, terms),
+        "jobs_by_qualification": lambda: by_qualification(final, terms),
+        "jobs_by_skill": lambda: by_skill(final, terms),
+        "jobs_by_city": lambda: by_location(final, "city"),
+        "jobs_by_province": lambda: by_location(final, "province"),
+        "jobs_by_region": lambda: by_location(final, "region"),
+        "jobs_low_pay": lambda: low_pay(final),
+        "jobs_pay_shares": lambda: pay_shares(final),
+    }
+
+
+def report_run(raw: DataFrame, terms: Vocabulary, out_dir: str, resume: bool = False) -> DataFrame:
+    """Run the whole salary analysis from the raw export and write every
+    report to ``out_dir/<report>``; returns (report, row_count) counted from
+    the written tables.
+
+    The export is loaded once into ``out_dir/_postings`` and the role
+    postings are written once to ``out_dir/_roles``, so the title filter
+    runs once rather than once per report. A rerun replaces every table;
+    with ``resume`` a stopped run keeps finished tables and writes the rest.
+    """
+    spark = raw.sparkSession
+    base = out_dir.rstrip("/")
+    postings_path, roles_path = f"{base}/_postings", f"{base}/_roles"
+    if resume and is_complete(spark, postings_path):
+        postings = spark.read.parquet(postings_path)
+    else:
+        postings = load_postings(raw, postings_path)
+    if resume and is_complete(spark, roles_path):
+        role_rows = spark.read.parquet(roles_path)
+    else:
+        role_rows = write_and_read(roles(postings, terms), roles_path)
+    return write_reports(spark, report_builders(postings, role_rows, terms), base, resume=resume)
+
+
+def report_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(tables_dir, "job_postings"))
+    return report_run(raw, _terms(spark, tables_dir), work_path(spark, "jobs", "reports"))

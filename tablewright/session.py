@@ -51,3 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
         "(for example on HDFS or an object store) before running jobs that "
         "write tables or checkpoints"
     )
+
+
+def work_path(spark: SparkSession, *parts: str) -> str:
+    """A path inside the shared folder, for tables a job writes."""
+    return "/".join([shared_dir(spark), *[p.strip("/") for p in parts]])

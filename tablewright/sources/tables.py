@@ -81,6 +81,27 @@ POSTINGS_SCHEMA = T.StructType(
 )
 
 
+def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` in its order and types; a missing column is NULL,
+    a value that does not convert is NULL, other columns are left out."""
+    return df.select(
+        *[
+            (
+                F.col(f.name).try_cast(f.dataType).alias(f.name)
+                if f.name in df.columns
+                else F.lit(None).cast(f.dataType).alias(f.name)
+            )
+            for f in schema.fields
+        ]
+    )
+
+
+def load_postings_export(raw: DataFrame) -> DataFrame:
+    """The postings export as a clean typed table: trimmed column names, no
+    leftover row-label column, the declared schema, NaN as NULL."""
+    return nan_as_null(conform_to_schema(clean_export(raw), POSTINGS_SCHEMA))
+
+
 def read_postings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a postings CSV export with a header and its declared schema.
 
@@ -96,15 +117,4 @@ def read_postings_csv(spark: SparkSession, path: str, multi_line: bool = True) -
         .option("nanValue", "NaN")
         .csv(path)
     )
-    raw = trim_column_names(raw).drop(EXPORT_INDEX_COLUMN)
-    typed = raw.select(
-        *[
-            (
-                F.col(f.name).try_cast(f.dataType).alias(f.name)
-                if f.name in raw.columns
-                else F.lit(None).cast(f.dataType).alias(f.name)
-            )
-            for f in POSTINGS_SCHEMA.fields
-        ]
-    )
-    return nan_as_null(typed)
+    return load_postings_export(raw)
