@@ -402,6 +402,47 @@ def rollup_reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- versions of a day
 
+def daily_country_totals(days: DataFrame) -> DataFrame:
+    """Per date having a country row: sums of daily cases and deaths over
+    country rows (NULL with no values) and the number of distinct locations
+    reporting cases."""
+    reporting = F.when(F.col("new_cases").isNotNull(), F.col("location"))
+    return (
+        country_rows(days)
+        .groupBy("date")
+        .agg(
+            F.sum("new_cases").alias("new_cases"),
+            F.sum("new_deaths").alias("new_deaths"),
+            F.count_distinct(reporting).alias("reporting_locations"),
+        )
+    )
+
+
+def global_daily_totals(deaths: DataFrame) -> DataFrame:
+    """Daily global sums over the latest version of each country-day."""
+    return daily_country_totals(latest_day_versions(deaths))
+
+
+GLOBAL_DAILY_TOTALS_SQL = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY iso_code, location, date
+            ORDER BY loaded_at DESC, continent DESC NULLS LAST, population DESC NULLS LAST,
+                     total_cases DESC NULLS LAST, new_cases DESC NULLS LAST,
+                     total_deaths DESC NULLS LAST, new_deaths DESC NULLS LAST,
+                     reproduction_rate DESC NULLS LAST, icu_patients DESC NULLS LAST) AS rn
+        FROM covid_deaths)
+    WHERE rn = 1
+)
+SELECT date, sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths,
+       count(DISTINCT location) FILTER (WHERE new_cases IS NOT NULL) AS reporting_locations
+FROM latest
+WHERE trim(continent) <> ''
+GROUP BY date
+"""
+
+
 def latest_day_versions(deaths: DataFrame) -> DataFrame:
     """The latest delivered version of each (iso_code, location, date): the
     row with the latest ``loaded_at``, ties broken by the remaining columns."""

@@ -23,7 +23,9 @@ from tablewright.operators.profile import describe_numeric, profile_columns
 from tablewright.operators.versions import first_per_key, number_within_key
 from tablewright.session import work_path
 from tablewright.sources.sinks import write_and_read
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, table_path
+from tablewright.streaming.batchlog import BatchLog, file_stream, stream_tag
+from tablewright.streaming.keyed import keep_per_key_stream, read_kept
 
 SALES = "housing_sales"
 # Columns that identify a likely duplicate sale; the sale date is not one.
@@ -527,3 +529,25 @@ def owner_groups(sales: DataFrame) -> DataFrame:
 
 def owner_groups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return owner_groups(_sales(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streaming dedupe
+
+def stream_dedupe(sales_stream: DataFrame, work_dir: str, checkpoint: str) -> DataFrame:
+    """Drop duplicate sales while sale records arrive as a stream.
+
+    Spark's state store keeps, per likely-duplicate group, the sale with the
+    smallest id seen so far; a later sale with a smaller id replaces it. The
+    returned table, read from the logged survivors, equals :func:`dedupe`
+    over everything received, whatever the arrival order.
+    """
+    spark = sales_stream.sparkSession
+    log = BatchLog(spark, f"{work_dir}/survivors")
+    keep_per_key_stream(sales_stream, DUPLICATE_KEY, ["UniqueID"], log, checkpoint, greatest=False)
+    return read_kept(log, sales_stream.schema, DUPLICATE_KEY, ["UniqueID"], greatest=False)
+
+
+def stream_dedupe_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(tables_dir, SALES)
+    base = work_path(spark, "streams", "sales_dedupe", stream_tag(path))
+    return stream_dedupe(file_stream(spark, path), f"{base}/tables", f"{base}/checkpoint")

@@ -37,7 +37,15 @@ from tablewright.operators.vocabulary import (
 )
 from tablewright.session import work_path
 from tablewright.sources.sinks import is_complete, write_and_read, write_reports
-from tablewright.sources.tables import load_postings_export, read_postings, read_table, table_path
+from tablewright.sources.tables import (
+    load_postings_export,
+    nan_as_null,
+    read_postings,
+    read_table,
+    table_path,
+)
+from tablewright.streaming.batchlog import BatchLog, file_stream, stream_tag
+from tablewright.streaming.keyed import keep_per_key_stream, read_kept
 
 TERMS = "posting_terms"
 TITLE_INCLUDE = "title_include"
@@ -742,3 +750,31 @@ def report_run(raw: DataFrame, terms: Vocabulary, out_dir: str, resume: bool = F
 def report_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = spark.read.parquet(table_path(tables_dir, "job_postings"))
     return report_run(raw, _terms(spark, tables_dir), work_path(spark, "jobs", "reports"))
+
+
+# ---------------------------------------------------------------- streaming listings
+
+# Upsert key of the listings table and the order that decides the newest row.
+LISTING_KEY = ["job_id"]
+LISTING_ORDER = ["scraped_at", "row_id"]
+
+
+def stream_listings(postings_stream: DataFrame, work_dir: str, checkpoint: str) -> DataFrame:
+    """Maintain the listings table from scrape rows arriving as a stream.
+
+    Each row upserts its listing by ``job_id``; the newest scrape wins, ties
+    going to the larger row label. NaN becomes NULL on the way in. Spark's
+    state store holds one row per listing; the returned table is read from
+    the logged upserts and equals :func:`latest_postings` over all rows.
+    """
+    spark = postings_stream.sparkSession
+    rows = nan_as_null(postings_stream)
+    log = BatchLog(spark, f"{work_dir}/listings")
+    keep_per_key_stream(rows, LISTING_KEY, LISTING_ORDER, log, checkpoint)
+    return read_kept(log, rows.schema, LISTING_KEY, LISTING_ORDER)
+
+
+def stream_listings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(tables_dir, "job_postings")
+    base = work_path(spark, "streams", "listings", stream_tag(path))
+    return stream_listings(file_stream(spark, path), f"{base}/tables", f"{base}/checkpoint")
