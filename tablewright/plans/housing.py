@@ -22,7 +22,8 @@ from tablewright.operators.graph import connected_components
 from tablewright.operators.profile import describe_numeric, profile_columns
 from tablewright.operators.versions import first_per_key, number_within_key
 from tablewright.session import work_path
-from tablewright.sources.sinks import write_and_read
+from tablewright.sources.sinks import write_and_read, write_table
+from tablewright.sources.snapshots import SnapshotTable
 from tablewright.sources.tables import read_table, table_path
 from tablewright.streaming.batchlog import BatchLog, file_stream, stream_tag
 from tablewright.streaming.keyed import keep_per_key_stream, read_kept
@@ -551,3 +552,78 @@ def stream_dedupe_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, SALES)
     base = work_path(spark, "streams", "sales_dedupe", stream_tag(path))
     return stream_dedupe(file_stream(spark, path), f"{base}/tables", f"{base}/checkpoint")
+
+
+# ---------------------------------------------------------------- incremental cleanup
+
+def _same_parcel(left: DataFrame, right: DataFrame):
+    return left["ParcelID"].eqNullSafe(right["ParcelID"])
+
+
+def merge_cleaned(
+    previous: DataFrame | None, received: DataFrame, batch: DataFrame
+) -> DataFrame:
+    """The cleaned table after ``batch`` arrives.
+
+    Every cleanup step stays inside one parcel: the address fill takes its
+    donors from the same ParcelID and the duplicate key starts with it. So
+    only parcels that ``batch`` touches can change. Their rows are cleaned
+    again from everything ``received`` so far (which includes the batch) and
+    replace their old cleaned rows; rows of other parcels are kept. This
+    updates filled addresses, inserts new survivors and deletes sales that
+    became duplicates. Rows without a parcel form one group of their own.
+    """
+    touched = batch.select("ParcelID").distinct()
+    recleaned = clean(received.join(touched, _same_parcel(received, touched), "left_semi"))
+    if previous is None:
+        return recleaned
+    kept = previous.join(touched, _same_parcel(previous, touched), "left_anti")
+    return kept.unionByName(recleaned)
+
+
+def incremental_clean(batches, work_dir: str) -> DataFrame:
+    """Merge batches of raw sales into the cleaned table in ascending id
+    order; after each batch the table equals :func:`clean` over every sale
+    received so far. Returns the table after the last batch.
+
+    ``batches`` yields (batch id, DataFrame of raw sales). Raw rows are kept
+    under ``work_dir/received`` (one folder per batch) because later sales
+    can fill addresses of earlier ones. The cleaned table is a
+    :class:`SnapshotTable` whose snapshot numbers are the batch ids, so a
+    restart skips every batch whose snapshot is complete and resumes at the
+    first one that is not; no batch is applied twice.
+    """
+    batches = sorted(batches, key=lambda b: b[0])
+    if not batches:
+        raise ValueError("no batches to apply")
+    spark = batches[0][1].sparkSession
+    base = work_dir.rstrip("/")
+    cleaned = SnapshotTable(spark, f"{base}/cleaned")
+    done = set(cleaned.versions())
+    for batch_id, rows in batches:
+        if batch_id in done:
+            continue
+        write_table(rows, f"{base}/received/batch={batch_id}")
+        received = (
+            spark.read.option("basePath", f"{base}/received")
+            .parquet(f"{base}/received")
+            .filter(F.col("batch") <= batch_id)
+            .drop("batch")
+        )
+        merged = merge_cleaned(cleaned.read(before=batch_id), received, rows)
+        cleaned.commit(merged, version=batch_id)
+    return cleaned.read()
+
+
+def yearly_batches(sales: DataFrame) -> list[tuple[int, DataFrame]]:
+    """The sales split by the calendar year of the sale date, one batch per
+    year present. Only the distinct years reach the driver."""
+    year = F.year("SaleDate")
+    years = sorted(r[0] for r in sales.select(year.alias("y")).distinct().collect())
+    return [(y, sales.filter(year == y)) for y in years]
+
+
+def incremental_clean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales = _sales(spark, tables_dir)
+    work_dir = work_path(spark, "housing", "incremental", stream_tag(table_path(tables_dir, SALES)))
+    return incremental_clean(yearly_batches(sales), work_dir)

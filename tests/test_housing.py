@@ -5,6 +5,7 @@ import pytest
 from support import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
 
 from tablewright.plans import housing as H
+from tablewright.sources.snapshots import SnapshotTable
 
 CASES = [
     (H.by_parcel_report, H.BY_PARCEL_SQL),
@@ -32,3 +33,19 @@ def test_matches_sql(spark, folder, query, sql):
     actual = spark_rows(query(spark, d))
     expected = duck_rows(duckdb_connection(d), sql)
     assert_same_rows(actual, expected)
+
+
+def test_incremental_clean_equals_full_cleanup_after_each_stop(spark, tmp_path):
+    sales = spark.read.parquet(f"{tables_dir('odd')}/housing_sales.parquet")
+    batches = H.yearly_batches(sales)
+    work = str(tmp_path / "incremental")
+    # Stop after three years, then restart with all of them.
+    partial = H.incremental_clean(batches[:3], work)
+    received = batches[0][1]
+    for _, b in batches[1:3]:
+        received = received.unionByName(b)
+    assert_same_rows(spark_rows(partial), spark_rows(H.clean(received)))
+    final = H.incremental_clean(batches, work)
+    expected = duck_rows(duckdb_connection(tables_dir("odd")), H.CLEAN_SQL)
+    assert_same_rows(spark_rows(final), expected)
+    assert SnapshotTable(spark, f"{work}/cleaned").versions() == [y for y, _ in batches]
