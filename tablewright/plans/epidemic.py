@@ -962,3 +962,77 @@ def exploration_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         _vaccinations(spark, tables_dir),
         work_path(spark, "epidemic", "exploration"),
     )
+
+
+# ---------------------------------------------------------------- case forecast
+
+FORECAST_DAYS = 14
+
+
+def case_forecast(
+    deaths: DataFrame,
+    horizon: int = FORECAST_DAYS,
+    window_days: int = 7,
+    max_weekly_growth: float = 2.0,
+) -> DataFrame:
+    """Forecast each country's daily new cases for ``horizon`` days after its
+    last reported date.
+
+    Works on the latest version of each country-day with reported cases.
+    A report carries the cases since the previous report, so the cases
+    reported in a window divided by the days the window's reports cover give
+    an exact daily rate however sparse the reporting. The recent window is
+    the reports of the last ``window_days`` calendar days, the prior window
+    the ``window_days`` before. The recent rate is the level (0 if negative
+    from revisions); the ratio of the two rates is the growth per window,
+    bounded to [1/max_weekly_growth, max_weekly_growth] and 1 unless both
+    rates are positive. Day h ahead is level * growth^(h/window_days).
+
+    Columns: iso_code, location, last_reported_date, forecast_date,
+    horizon_day, daily_level, weekly_growth, predicted_new_cases.
+    """
+    reported = country_rows(latest_day_versions(deaths)).filter(F.col("new_cases").isNotNull())
+    series = Window.partitionBy("iso_code", "location")
+    dated = reported.withColumn("last_reported_date", F.max("date").over(series))
+    age = F.datediff("last_reported_date", "date")
+    sums = dated.groupBy("iso_code", "location", "last_reported_date").agg(
+        F.sum(F.when(age < window_days, F.col("new_cases"))).alias("recent"),
+        F.sum(F.when((age >= window_days) & (age < 2 * window_days), F.col("new_cases"))).alias("prior"),
+        F.max(F.when(age >= window_days, F.col("date"))).alias("recent_from"),
+        F.max(F.when(age >= 2 * window_days, F.col("date"))).alias("prior_from"),
+    )
+    full = F.lit(window_days)
+    recent_days = F.coalesce(F.datediff("last_reported_date", "recent_from"), full)
+    prior_days = F.coalesce(F.datediff("recent_from", "prior_from"), full)
+    recent_rate = F.col("recent") / recent_days
+    prior_rate = F.col("prior") / prior_days
+    growth = F.when(
+        (recent_rate > 0) & (prior_rate > 0),
+        F.least(
+            F.greatest(recent_rate / prior_rate, F.lit(1.0 / max_weekly_growth)),
+            F.lit(max_weekly_growth),
+        ),
+    ).otherwise(F.lit(1.0))
+    level = F.greatest(F.coalesce(recent_rate, F.lit(0.0)), F.lit(0.0))
+    fitted = sums.select(
+        "iso_code", "location", "last_reported_date",
+        level.alias("daily_level"), growth.alias("weekly_growth"),
+    )
+    ahead = fitted.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return ahead.select(
+        "iso_code",
+        "location",
+        "last_reported_date",
+        F.date_add("last_reported_date", F.col("horizon_day")).alias("forecast_date"),
+        "horizon_day",
+        "daily_level",
+        "weekly_growth",
+        (
+            F.col("daily_level")
+            * F.pow(F.col("weekly_growth"), F.col("horizon_day") / F.lit(float(window_days)))
+        ).alias("predicted_new_cases"),
+    )
+
+
+def case_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return case_forecast(_deaths(spark, tables_dir))
