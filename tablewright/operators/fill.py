@@ -27,13 +27,21 @@ def fill_from_group(df: DataFrame, key: str, column: str) -> DataFrame:
     with exactly the same ``key``.
 
     Rows with a NULL key are never filled, nor are empty strings. The row
-    count and column order are unchanged, and filling twice changes nothing.
+    count and columns are unchanged, and filling twice changes nothing.
+
+    Only rows that lack a value are joined with the donors; rows that have
+    one pass through without a shuffle. A key holding a large share of the
+    rows therefore adds only its missing-value rows to the join, plus one
+    partial donor row per task.
     """
     donors = group_donors(df, key, column)
-    joined = df.join(donors, F.col(key) == F.col(_DONOR_KEY), "left")
-    return joined.select(
+    present = df.filter(F.col(column).isNotNull())
+    missing = df.filter(F.col(column).isNull())
+    joined = missing.join(donors, F.col(key) == F.col(_DONOR_KEY), "left")
+    filled = joined.select(
         *[
             F.coalesce(F.col(column), F.col(_DONOR)).alias(column) if c == column else F.col(c)
             for c in df.columns
         ]
     )
+    return present.unionByName(filled)
