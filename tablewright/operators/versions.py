@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _PICK = "__picked"
+_BUCKET = "__bucket"
+_KEY = "__key"
+_LOCAL = "__local_number"
+_OFFSET = "__offset"
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], greatest: bool) -> DataFrame:
@@ -45,11 +49,51 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def number_within_key(
-    df: DataFrame, keys: Sequence[str], order: str, name: str = "row_number"
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    name: str = "row_number",
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: 1, 2, ... within each key in ascending ``order``.
+    """Add ``name``: 1, 2, ... within each key in ascending ``order``, which
+    must be numeric. NULL keys form one group and NULL orders come first;
+    ties in ``order`` are numbered in no particular order. The result is a
+    bigint.
 
-    NULL keys form one group. The result is a bigint.
+    A key holding a large share of the rows is not numbered in one task:
+    the order range is cut into ``buckets`` equal-width buckets (by default
+    the number of shuffle partitions) and rows are numbered per (key,
+    bucket), so such a key is spread over many tasks. Each bucket then adds
+    the number of rows of its key in earlier buckets. Those counts have one
+    row per (key, bucket) present; the window that sums them holds one
+    key's buckets at a time, at most ``buckets + 1`` rows. The bucket is a
+    plain function of the row, so recomputing any part of the plan gives
+    the same buckets.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    keys = list(keys)
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    o = F.col(order)
+    if lo is None or hi == lo:
+        bucket = F.when(o.isNull(), F.lit(-1)).otherwise(F.lit(0))
+    else:
+        width = (float(hi) - float(lo)) / n
+        inner = F.least(F.floor((o - F.lit(lo)) / F.lit(width)), F.lit(n - 1))
+        bucket = F.when(o.isNull(), F.lit(-1)).otherwise(inner).cast("int")
+    # One struct column holds the key: struct equality treats NULL fields as
+    # equal, so the join below is a plain equi-join on the same columns the
+    # window is partitioned by, and the numbered rows are not shuffled again.
+    bucketed = df.withColumns({_KEY: F.struct(*keys), _BUCKET: bucket})
+    local = Window.partitionBy(_KEY, _BUCKET).orderBy(o.asc_nulls_first())
+    numbered = bucketed.withColumn(_LOCAL, F.row_number().over(local).cast("bigint"))
+
+    counts = numbered.groupBy(_KEY, _BUCKET).agg(F.max(_LOCAL).alias("__rows"))
+    earlier = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        _KEY, _BUCKET, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias(_OFFSET)
+    )
+    joined = numbered.join(offsets, [_KEY, _BUCKET], "inner")
+    return joined.select(
+        *df.columns, (F.col(_LOCAL) + F.col(_OFFSET)).cast("bigint").alias(name)
+    )

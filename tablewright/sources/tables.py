@@ -102,11 +102,31 @@ def load_postings_export(raw: DataFrame) -> DataFrame:
     return nan_as_null(conform_to_schema(clean_export(raw), POSTINGS_SCHEMA))
 
 
+# Field texts that pandas' CSV reader takes as a missing value by default, in
+# any column.
+MISSING_MARKERS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
+    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
+    "nan", "null",
+]
+
+
+def null_missing_markers(df: DataFrame) -> DataFrame:
+    """Turn the missing-value markers of a spreadsheet export into NULL in
+    every text column."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    markers = F.array(*[F.lit(m) for m in MISSING_MARKERS])
+    return df.withColumns(
+        {c: F.when(~F.array_contains(markers, F.col(c)), F.col(c)) for c in texts}
+    )
+
+
 def read_postings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a postings CSV export with a header and its declared schema.
 
     Doubled quotes inside quoted fields are unescaped and the markers pandas
-    writes for missing numbers (``NaN``, empty) become NULL. ``multi_line``
+    reads as missing (``NaN``, ``NA``, empty and others) become NULL in every
+    column. ``multi_line``
     allows line breaks inside quoted descriptions; it makes each file one
     split, so large exports should come as many files.
     """
@@ -114,7 +134,6 @@ def read_postings_csv(spark: SparkSession, path: str, multi_line: bool = True) -
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
-        .option("nanValue", "NaN")
         .csv(path)
     )
-    return load_postings_export(raw)
+    return load_postings_export(null_missing_markers(raw))
