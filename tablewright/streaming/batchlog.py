@@ -11,7 +11,7 @@ aggregate that combines on the map side.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,18 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        write_table(df, f"{self.path}/{BATCH_COLUMN}={batch_id}")
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={batch_id}"
+
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        write_table(df, self.batch_path(batch_id), partition_by)
+
+    def partition_values(self, batch_id: int, column: str) -> list[str]:
+        """Values of a partition column written by one batch, read from its
+        folder names without scanning data."""
+        prefix = f"{column}="
+        names = list_subfolders(self.spark, self.batch_path(batch_id))
+        return [n[len(prefix):] for n in names if n.startswith(prefix)]
 
     def is_empty(self) -> bool:
         return not any(n.startswith(f"{BATCH_COLUMN}=") for n in list_subfolders(self.spark, self.path))
@@ -43,6 +53,9 @@ class BatchLog:
             return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
         rows = self.spark.read.option("basePath", self.path).parquet(self.path)
         rows = rows.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
+        for f in schema.fields:
+            if f.name in rows.columns:
+                rows = rows.withColumn(f.name, F.col(f.name).cast(f.dataType))
         if up_to is not None:
             rows = rows.filter(F.col(BATCH_COLUMN) <= up_to)
         return rows
