@@ -33,6 +33,11 @@ class BatchLog:
         return f"{self.path}/{BATCH_COLUMN}={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        """Write one batch's rows. With ``partition_by`` the rows are first
+        clustered by those columns, so each folder gets one file instead of
+        one per task."""
+        if partition_by:
+            df = df.repartition(*partition_by)
         write_table(df, self.batch_path(batch_id), partition_by)
 
     def partition_values(self, batch_id: int, column: str) -> list[str]:
