@@ -1036,3 +1036,7 @@ def case_forecast(
 
 def case_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return case_forecast(_deaths(spark, tables_dir))
+
+
+def global_daily_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return global_daily_totals(_deaths(spark, tables_dir))

@@ -36,6 +36,10 @@ TARGET = "mean_salary"
 PREDICTION = "estimated_mean_salary"
 # Buckets for hashed title words; collisions only merge rare words.
 TITLE_FEATURES = 1024
+# L2 penalty. With the Huber loss Spark weighs it against residuals in
+# salary units (tens of thousands), so it must be small: 0.01 already
+# flattens a model that 1e-5 fits well.
+REG_PARAM = 1e-5
 
 
 def model_features(final: DataFrame, terms: Vocabulary) -> DataFrame:
@@ -59,7 +63,7 @@ def model_features(final: DataFrame, terms: Vocabulary) -> DataFrame:
     )
 
 
-def salary_pipeline(reg_param: float = 0.1) -> Pipeline:
+def salary_pipeline(reg_param: float = REG_PARAM) -> Pipeline:
     """Feature assembly and a Huber-loss linear regression of the midpoint."""
     return Pipeline(
         stages=[
@@ -97,7 +101,7 @@ def salary_pipeline(reg_param: float = 0.1) -> Pipeline:
     )
 
 
-def fit_salary_model(featured: DataFrame, reg_param: float = 0.1) -> PipelineModel:
+def fit_salary_model(featured: DataFrame, reg_param: float = REG_PARAM) -> PipelineModel:
     """Fit the pipeline on postings that disclose a midpoint."""
     return salary_pipeline(reg_param).fit(featured.filter(F.col(TARGET).isNotNull()))
 
@@ -122,3 +126,34 @@ def estimate_salaries(final: DataFrame, terms: Vocabulary) -> DataFrame:
 def salary_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = _terms(spark, tables_dir)
     return estimate_salaries(final_rows(_postings(spark, tables_dir), terms), terms)
+
+
+def model_accuracy(final: DataFrame, terms: Vocabulary, test_share: float = 0.2, seed: int = 11) -> DataFrame:
+    """Held-out accuracy of the salary model per region.
+
+    Postings that disclose a midpoint are split at random (seeded) into a
+    training and a test part; the model is fitted on the training part and
+    scored on the test part next to a baseline that predicts the training
+    mean. Columns: region, test_count, model_mae, baseline_mae, model_rmse,
+    baseline_rmse; NULL region is one group.
+    """
+    featured = model_features(final, terms).filter(F.col(TARGET).isNotNull())
+    train, test = featured.randomSplit([1.0 - test_share, test_share], seed=seed)
+    model = fit_salary_model(train)
+    # One number: the training mean, the baseline's prediction.
+    baseline = train.agg(F.avg(TARGET)).first()[0]
+    scored = model.transform(test)
+    model_err = F.col(PREDICTION) - F.col(TARGET)
+    base_err = F.lit(baseline) - F.col(TARGET)
+    return scored.groupBy("region").agg(
+        F.count(F.lit(1)).alias("test_count"),
+        F.avg(F.abs(model_err)).alias("model_mae"),
+        F.avg(F.abs(base_err)).alias("baseline_mae"),
+        F.sqrt(F.avg(model_err * model_err)).alias("model_rmse"),
+        F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse"),
+    )
+
+
+def model_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = _terms(spark, tables_dir)
+    return model_accuracy(final_rows(_postings(spark, tables_dir), terms), terms)

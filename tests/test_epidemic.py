@@ -27,6 +27,7 @@ CASES = [
     (E.total_vaccinations_report, E.TOTAL_VACCINATIONS_SQL),
     (E.vaccination_coverage_latest_report, E.VACCINATION_COVERAGE_LATEST_SQL),
     (E.unmatched_vaccinations_report, E.UNMATCHED_VACCINATIONS_SQL),
+    (E.global_daily_totals_report, E.GLOBAL_DAILY_TOTALS_SQL),
 ]
 
 

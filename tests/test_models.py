@@ -109,8 +109,12 @@ def test_salary_model_learns_a_planted_relation(spark):
         "experience_required double, region string, province string, mean_salary double"
     )
     df = spark.createDataFrame(rows, schema)
+    accuracy = spark_rows(M.model_accuracy(df, terms))
+    assert {r[0] for r in accuracy} == set(regions)
+    for region, n, model_mae, baseline_mae, model_rmse, baseline_rmse in accuracy:
+        assert n > 0 and model_mae < 0.2 * baseline_mae and model_rmse < baseline_rmse
     train, test = df.randomSplit([0.8, 0.2], seed=3)
-    model = M.fit_salary_model(M.model_features(train, terms), reg_param=0.0)
+    model = M.fit_salary_model(M.model_features(train, terms))
     scored = model.transform(M.model_features(test, terms))
     err = scored.select(
         F.sqrt(F.avg((F.col(M.PREDICTION) - F.col("mean_salary")) ** 2)).alias("rmse"),
