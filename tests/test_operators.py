@@ -8,6 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 from support import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
 
+from tablewright.operators.graph import connected_components
 from tablewright.operators.versions import number_within_key
 from tablewright.plans import jobs as J
 from tablewright.sources.tables import POSTINGS_SCHEMA, read_postings_csv
@@ -68,3 +69,21 @@ def test_csv_export_loads_like_the_table(spark, tmp_path):
         for r in expected
     ]
     assert_same_rows(actual, blank_as_null(expected))
+
+
+def test_components_settle_on_a_long_shuffled_chain(spark):
+    n = 400
+    order = list(range(n))
+    random.Random(3).shuffle(order)
+    # Made-up items in one long chain: neighbours along a shuffled order share
+    # one attribute each, plus two items with no link at all.
+    nodes = spark.createDataFrame([(f"p{i:04d}",) for i in range(n + 2)], "node string")
+    links = [(f"p{order[k]:04d}", f"a{k}") for k in range(n - 1)]
+    links += [(f"p{order[k + 1]:04d}", f"a{k}") for k in range(n - 1)]
+    links += [(f"p{n + 1:04d}", "alone")]
+    out = connected_components(nodes, spark.createDataFrame(links, "node string, attribute string"))
+    got = {r.node: (r.component, r.component_size) for r in out.collect()}
+    for i in range(n):
+        assert got[f"p{i:04d}"] == ("p0000", n)
+    assert got[f"p{n:04d}"] == (f"p{n:04d}", 1)
+    assert got[f"p{n + 1:04d}"] == (f"p{n + 1:04d}", 1)
