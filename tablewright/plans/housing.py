@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.text import part_from_right, recode_yes_no, split_at_first_comma
 from tablewright.operators.fill import fill_from_group, group_donors
@@ -22,10 +23,9 @@ from tablewright.operators.graph import connected_components
 from tablewright.operators.profile import describe_numeric, profile_columns
 from tablewright.operators.versions import first_per_key, number_within_key
 from tablewright.session import work_path
-from tablewright.sources.sinks import write_and_read, write_table
-from tablewright.sources.snapshots import SnapshotTable
+from tablewright.sources.sinks import is_complete, write_and_read, write_table
 from tablewright.sources.tables import read_table, table_path
-from tablewright.streaming.batchlog import BatchLog, file_stream, stream_tag
+from tablewright.streaming.batchlog import BATCH_COLUMN, BatchLog, file_stream, stream_tag
 from tablewright.streaming.keyed import keep_per_key_stream, read_kept
 
 SALES = "housing_sales"
@@ -560,25 +560,37 @@ def _same_parcel(left: DataFrame, right: DataFrame):
     return left["ParcelID"].eqNullSafe(right["ParcelID"])
 
 
-def merge_cleaned(
-    previous: DataFrame | None, received: DataFrame, batch: DataFrame
-) -> DataFrame:
-    """The cleaned table after ``batch`` arrives.
+def reclean_touched(received: DataFrame, batch: DataFrame) -> DataFrame:
+    """The cleaned rows of every parcel that ``batch`` touches, cleaned
+    again from everything ``received`` so far (which includes the batch).
 
     Every cleanup step stays inside one parcel: the address fill takes its
     donors from the same ParcelID and the duplicate key starts with it. So
-    only parcels that ``batch`` touches can change. Their rows are cleaned
-    again from everything ``received`` so far (which includes the batch) and
-    replace their old cleaned rows; rows of other parcels are kept. This
-    updates filled addresses, inserts new survivors and deletes sales that
-    became duplicates. Rows without a parcel form one group of their own.
+    these rows replace the parcel's earlier cleaned rows as a whole: filled
+    addresses are updated, new survivors inserted and sales that became
+    duplicates deleted. Rows without a parcel form one group of their own.
     """
     touched = batch.select("ParcelID").distinct()
-    recleaned = clean(received.join(touched, _same_parcel(received, touched), "left_semi"))
-    if previous is None:
-        return recleaned
-    kept = previous.join(touched, _same_parcel(previous, touched), "left_anti")
-    return kept.unionByName(recleaned)
+    return clean(received.join(touched, _same_parcel(received, touched), "left_semi"))
+
+
+_TOUCHED_SCHEMA = T.StructType([T.StructField("ParcelID", T.StringType())])
+
+
+def read_incremental(spark: SparkSession, work_dir: str, schema: T.StructType) -> DataFrame:
+    """The cleaned table: for each parcel, the rows written by the last
+    batch that touched it."""
+    base = work_dir.rstrip("/")
+    touched = BatchLog(spark, f"{base}/touched").read(_TOUCHED_SCHEMA)
+    last = touched.groupBy(F.struct("ParcelID").alias("__parcel")).agg(
+        F.max(BATCH_COLUMN).alias("__last")
+    )
+    rows = BatchLog(spark, f"{base}/cleaned").read(schema)
+    keyed = rows.withColumn("__parcel", F.struct("ParcelID"))
+    current = keyed.join(
+        last, (keyed["__parcel"] == last["__parcel"]) & (keyed[BATCH_COLUMN] == last["__last"]), "left_semi"
+    )
+    return current.select(*schema.fieldNames())
 
 
 def incremental_clean(batches, work_dir: str) -> DataFrame:
@@ -588,20 +600,23 @@ def incremental_clean(batches, work_dir: str) -> DataFrame:
 
     ``batches`` yields (batch id, DataFrame of raw sales). Raw rows are kept
     under ``work_dir/received`` (one folder per batch) because later sales
-    can fill addresses of earlier ones. The cleaned table is a
-    :class:`SnapshotTable` whose snapshot numbers are the batch ids, so a
-    restart skips every batch whose snapshot is complete and resumes at the
-    first one that is not; no batch is applied twice.
+    can fill addresses of earlier ones. Each batch then writes only the
+    re-cleaned rows of the parcels it touched (:func:`reclean_touched`) and,
+    last, the list of those parcels; the table is read by taking every
+    parcel's rows from its last batch (:func:`read_incremental`). A batch
+    whose parcel list is complete has been applied, so a restart resumes at
+    the first batch without one and no batch is applied twice. The work per
+    batch follows the parcels it touches, not the size of the table.
     """
     batches = sorted(batches, key=lambda b: b[0])
     if not batches:
         raise ValueError("no batches to apply")
     spark = batches[0][1].sparkSession
     base = work_dir.rstrip("/")
-    cleaned = SnapshotTable(spark, f"{base}/cleaned")
-    done = set(cleaned.versions())
+    cleaned_log = BatchLog(spark, f"{base}/cleaned")
+    touched_log = BatchLog(spark, f"{base}/touched")
     for batch_id, rows in batches:
-        if batch_id in done:
+        if is_complete(spark, touched_log.batch_path(batch_id)):
             continue
         write_table(rows, f"{base}/received/batch={batch_id}")
         received = (
@@ -610,9 +625,9 @@ def incremental_clean(batches, work_dir: str) -> DataFrame:
             .filter(F.col("batch") <= batch_id)
             .drop("batch")
         )
-        merged = merge_cleaned(cleaned.read(before=batch_id), received, rows)
-        cleaned.commit(merged, version=batch_id)
-    return cleaned.read()
+        cleaned_log.write(reclean_touched(received, rows), batch_id)
+        touched_log.write(rows.select("ParcelID").distinct(), batch_id)
+    return read_incremental(spark, base, clean(batches[0][1]).schema)
 
 
 def yearly_batches(sales: DataFrame) -> list[tuple[int, DataFrame]]:

@@ -1,11 +1,12 @@
 """Property-sales cleanup and reports against their SQL statements, plus
 properties of the cleanup steps."""
 
+import os
+
 import pytest
 from support import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
 
 from tablewright.plans import housing as H
-from tablewright.sources.snapshots import SnapshotTable
 
 CASES = [
     (H.by_parcel_report, H.BY_PARCEL_SQL),
@@ -48,4 +49,5 @@ def test_incremental_clean_equals_full_cleanup_after_each_stop(spark, tmp_path):
     final = H.incremental_clean(batches, work)
     expected = duck_rows(duckdb_connection(tables_dir("odd")), H.CLEAN_SQL)
     assert_same_rows(spark_rows(final), expected)
-    assert SnapshotTable(spark, f"{work}/cleaned").versions() == [y for y, _ in batches]
+    applied = sorted(int(n.split("=")[1]) for n in os.listdir(f"{work}/touched"))
+    assert applied == [y for y, _ in batches]
