@@ -1040,3 +1040,65 @@ def case_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def global_daily_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return global_daily_totals(_deaths(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- weekly growth
+
+WEEKLY_GROWTH_SQL = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY iso_code, location, date
+            ORDER BY loaded_at DESC, continent DESC NULLS LAST, population DESC NULLS LAST,
+                     total_cases DESC NULLS LAST, new_cases DESC NULLS LAST,
+                     total_deaths DESC NULLS LAST, new_deaths DESC NULLS LAST,
+                     reproduction_rate DESC NULLS LAST, icu_patients DESC NULLS LAST) AS rn
+        FROM covid_deaths)
+    WHERE rn = 1
+), weeks AS (
+    SELECT iso_code, location, CAST(date_trunc('week', date) AS DATE) AS week_start,
+           sum(new_cases) AS weekly_cases, count(*) AS reported_days
+    FROM latest
+    WHERE trim(continent) <> '' AND new_cases IS NOT NULL
+    GROUP BY ALL
+)
+SELECT w.iso_code, w.location, w.week_start, w.weekly_cases, w.reported_days,
+       p.weekly_cases AS previous_week_cases,
+       CASE WHEN p.weekly_cases > 0 THEN w.weekly_cases / p.weekly_cases END AS weekly_growth
+FROM weeks w LEFT JOIN weeks p
+  ON p.iso_code = w.iso_code AND p.location = w.location
+ AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""
+
+
+def weekly_growth(deaths: DataFrame) -> DataFrame:
+    """Reported cases per country and calendar week (weeks start on Monday)
+    over the latest version of each country-day, with the previous week's
+    cases and the growth ratio; the ratio is NULL when the previous week has
+    no reports or no positive total.
+
+    Days are first summed per week, so the window that finds the previous
+    week runs over at most one row per week of a country.
+    """
+    reported = country_rows(latest_day_versions(deaths)).filter(F.col("new_cases").isNotNull())
+    weeks = reported.groupBy(
+        "iso_code", "location", F.date_trunc("week", "date").cast("date").alias("week_start")
+    ).agg(
+        F.sum("new_cases").alias("weekly_cases"),
+        F.count(F.lit(1)).alias("reported_days"),
+    )
+    w = Window.partitionBy("iso_code", "location").orderBy("week_start")
+    before = F.lag("week_start").over(w)
+    previous = F.when(before == F.date_sub("week_start", 7), F.lag("weekly_cases").over(w))
+    with_previous = weeks.withColumn("previous_week_cases", previous)
+    return with_previous.withColumn(
+        "weekly_growth",
+        F.when(
+            F.col("previous_week_cases") > 0,
+            F.col("weekly_cases") / F.col("previous_week_cases"),
+        ),
+    )
+
+
+def weekly_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_growth(_deaths(spark, tables_dir))

@@ -642,3 +642,23 @@ def incremental_clean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = _sales(spark, tables_dir)
     work_dir = work_path(spark, "housing", "incremental", stream_tag(table_path(tables_dir, SALES)))
     return incremental_clean(yearly_batches(sales), work_dir)
+
+
+def sales_by_owner_group(sales: DataFrame) -> DataFrame:
+    """Sales and price statistics per group of parcels linked through shared
+    owner names (see :func:`owner_groups`): parcels in the group, sales,
+    known prices, total, mean and median price (median by linear
+    interpolation). Sales without a parcel belong to no group."""
+    groups = owner_groups(sales)
+    priced = sales.filter(F.col("ParcelID").isNotNull()).join(groups, "ParcelID")
+    return priced.groupBy("group_id", "group_size").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.count("SalePrice").alias("price_count"),
+        F.sum("SalePrice").alias("total_price"),
+        F.avg("SalePrice").alias("mean_price"),
+        F.median("SalePrice").alias("median_price"),
+    )
+
+
+def sales_by_owner_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_by_owner_group(_sales(spark, tables_dir))

@@ -28,6 +28,7 @@ CASES = [
     (E.vaccination_coverage_latest_report, E.VACCINATION_COVERAGE_LATEST_SQL),
     (E.unmatched_vaccinations_report, E.UNMATCHED_VACCINATIONS_SQL),
     (E.global_daily_totals_report, E.GLOBAL_DAILY_TOTALS_SQL),
+    (E.weekly_growth_report, E.WEEKLY_GROWTH_SQL),
 ]
 
 

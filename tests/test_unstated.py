@@ -18,9 +18,7 @@ def _frame(folder, name):
     return pq.read_table(os.path.join(tables_dir(folder), f"{name}.parquet")).to_pandas()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_owner_groups_match_union_find(spark, folder):
-    sales = _frame(folder, "housing_sales")
+def _owner_groups_by_union_find(sales) -> dict:
     parent = {}
 
     def find(x):
@@ -43,11 +41,41 @@ def test_owner_groups_match_union_find(spark, folder):
     groups = defaultdict(list)
     for p in parent:
         groups[find(p)].append(p)
-    expected = {p: (min(g), len(g)) for g in groups.values() for p in g}
+    return {p: (min(g), len(g)) for g in groups.values() for p in g}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_owner_groups_match_union_find(spark, folder):
+    expected = _owner_groups_by_union_find(_frame(folder, "housing_sales"))
     actual = {r[0]: (r[1], r[2]) for r in spark_rows(H.owner_groups_report(spark, tables_dir(folder)))}
     assert actual == expected
 
 
+def test_sales_by_owner_group_match_brute_force(spark):
+    sales = _frame("odd", "housing_sales")
+    groups = _owner_groups_by_union_find(sales)
+    prices = defaultdict(list)
+    counts = defaultdict(int)
+    for p, price in zip(sales["ParcelID"], sales["SalePrice"]):
+        if p is None:
+            continue
+        counts[groups[p]] += 1
+        if not math.isnan(price):
+            prices[groups[p]].append(price)
+    rows = spark_rows(H.sales_by_owner_group_report(spark, tables_dir("odd")))
+    assert {(r[0], r[1]) for r in rows} == set(counts)
+    for group_id, size, n, n_prices, total, mean, median in rows:
+        vals = sorted(prices[(group_id, size)])
+        assert n == counts[(group_id, size)] and n_prices == len(vals)
+        if vals:
+            assert math.isclose(total, sum(vals)) and math.isclose(mean, sum(vals) / len(vals))
+            mid = (len(vals) - 1) / 2
+            lo, hi = math.floor(mid), math.ceil(mid)
+            assert math.isclose(median, vals[lo] + (mid - lo) * (vals[hi] - vals[lo]))
+        else:
+            assert total is None and mean is None and median is None
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_profiles_count_present_values(spark, folder):
     d = tables_dir(folder)
