@@ -8,9 +8,10 @@ summed days when the table is read, which updates every later date too.
 
 Global daily totals: deaths rows stream in; Spark's state store keeps the
 latest version of each location-day. Each micro-batch logs the versions it
-changed, partitioned by date, then recomputes the totals of the dates those
-versions fall on from the logged versions of only those dates (the date
-folders are pruned, so older dates are never read again) and logs them. The current totals of a date are the
+changed, partitioned by month, then recomputes the totals of the dates
+those versions fall on from the logged versions of only those dates (the
+month folders are pruned, so other months are never read again) and logs
+them. The current totals of a date are the
 ones logged last. A date that no longer has a country row gets a marker
 row, so it drops out.
 """
@@ -50,6 +51,8 @@ STEPS_SCHEMA = T.StructType(
         T.StructField("dose_sum", T.DoubleType()),
     ]
 )
+# Partition column of the version log: the calendar month of the date.
+_MONTH = "month"
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -124,20 +127,22 @@ def stream_global_daily_totals(deaths: DataFrame, work_dir: str, checkpoint: str
         changed = batch.select(
             *[F.col(c) if c in DAY_KEY else F.col(f"__latest.{c}").alias(c) for c in columns]
         )
-        versions_log.write(changed, batch_id, partition_by=["date"])
-        # The batch's dates are its folder names; a batch spans at most the
-        # calendar days it delivers, so the list stays small.
-        dates = versions_log.partition_values(batch_id, "date")
-        if not dates:
+        month = F.date_format("date", "yyyy-MM").alias(_MONTH)
+        versions_log.write(changed.select("*", month), batch_id, partition_by=[_MONTH])
+        # The batch's months are its folder names; a batch spans the months
+        # it delivers, so the list stays short.
+        months = versions_log.partition_values(batch_id, _MONTH)
+        if not months:
             totals_log.write(spark.createDataFrame([], TOTALS_SCHEMA), batch_id)
             return
-        touched = spark.createDataFrame([(d,) for d in dates], "date string").select(
-            F.col("date").cast("date")
+        touched = spark.read.parquet(versions_log.batch_path(batch_id)).select("date").distinct()
+        logged = (
+            versions_log.read(schema, up_to=batch_id)
+            .filter(F.col(_MONTH).isin(months))
+            .join(touched, "date", "left_semi")
+            .select(*schema.fieldNames())
         )
-        logged = versions_log.read(schema, up_to=batch_id).filter(
-            F.col("date").isin([F.lit(d).cast("date") for d in dates])
-        )
-        current = latest_per_key(logged.drop(BATCH_COLUMN), DAY_KEY, ["loaded_at"])
+        current = latest_per_key(logged, DAY_KEY, ["loaded_at"])
         sums = daily_country_totals(current).withColumn("has_rows", F.lit(True))
         totals = touched.join(sums, "date", "left").select(
             "date",
