@@ -584,10 +584,19 @@ FROM pairs
 
 def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Running total of vaccine doses per country and day, one row per joined
-    pair; equal dates share one total, NULL until a number appears."""
-    pairs = vaccination_pairs(deaths, vaccinations)
-    with_total = with_running_total(pairs, ["location"], "date", "dose", "rolling_people_vaccinated")
-    return with_total.select(
+    pair; equal dates share one total, NULL until a number appears.
+
+    Both inputs are hash-partitioned by (location, date) once. The join on
+    the three keys, the per-day dose sums and the join of the rows with
+    their day's total all use that partitioning, so the rows are shuffled
+    once; only the per-day sums (one row per location-day) move again for
+    the running window over each location's days.
+    """
+    d = country_rows(deaths).select(*JOIN_KEY, "population").repartition("location", "date")
+    v = vaccinations.select(*JOIN_KEY, "new_vaccinations").repartition("location", "date")
+    pairs = d.join(v, JOIN_KEY, "inner").withColumn("dose", text_to_double("new_vaccinations"))
+    steps = step_running_totals(pairs, ["location"], "date", "dose", "rolling_people_vaccinated")
+    return pairs.join(steps, ["location", "date"], "inner").select(
         "location", "date", "population", "new_vaccinations", "rolling_people_vaccinated"
     )
 
