@@ -25,7 +25,7 @@ from tablewright.functions.numeric import (
     text_to_double,
 )
 from tablewright.functions.text import is_blank, is_not_blank
-from tablewright.operators.running import step_running_totals, with_running_total
+from tablewright.operators.running import step_running_totals
 from tablewright.operators.versions import latest_per_key
 from tablewright.session import work_path
 from tablewright.sources.sinks import write_reports
@@ -582,9 +582,10 @@ FROM pairs
 """
 
 
-def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Running total of vaccine doses per country and day, one row per joined
-    pair; equal dates share one total, NULL until a number appears.
+def running_dose_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Joined country/vaccination pairs with the parsed ``dose`` and the
+    running total ``rolling_people_vaccinated`` of their location up to
+    their date; equal dates share one total, NULL until a number appears.
 
     Both inputs are hash-partitioned by (location, date) once. The join on
     the three keys, the per-day dose sums and the join of the rows with
@@ -596,7 +597,13 @@ def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
     v = vaccinations.select(*JOIN_KEY, "new_vaccinations").repartition("location", "date")
     pairs = d.join(v, JOIN_KEY, "inner").withColumn("dose", text_to_double("new_vaccinations"))
     steps = step_running_totals(pairs, ["location"], "date", "dose", "rolling_people_vaccinated")
-    return pairs.join(steps, ["location", "date"], "inner").select(
+    return pairs.join(steps, ["location", "date"], "inner")
+
+
+def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Running total of vaccine doses per country and day, one row per joined
+    pair, with the dose text as delivered (see :func:`running_dose_pairs`)."""
+    return running_dose_pairs(deaths, vaccinations).select(
         "location", "date", "population", "new_vaccinations", "rolling_people_vaccinated"
     )
 
@@ -758,8 +765,7 @@ def staged_coverage(
     rather than doubled rows.
     """
     spark = deaths.sparkSession
-    pairs = vaccination_pairs(deaths, vaccinations)
-    running = with_running_total(pairs, ["location"], "date", "dose", "rolling_people_vaccinated")
+    running = running_dose_pairs(deaths, vaccinations)
     staged_rows = running.select(
         *[
             (F.col("dose") if f.name == "new_vaccinations" else F.col(f.name)).cast(f.dataType).alias(f.name)

@@ -1,6 +1,8 @@
 """Operators on rows the tests build: numbering within a key that holds
-half of the rows, and loading a CSV export with awkward fields."""
+half of the rows, loading a CSV export with awkward fields, components of
+a long chain and running totals with ties and NULLs."""
 
+import math
 import os
 import random
 from collections import defaultdict
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 from support import assert_same_rows, duck_rows, duckdb_connection, spark_rows, tables_dir
 
 from tablewright.operators.graph import connected_components
+from tablewright.operators.running import with_running_total
 from tablewright.operators.versions import number_within_key
 from tablewright.plans import jobs as J
 from tablewright.sources.tables import POSTINGS_SCHEMA, read_postings_csv
@@ -87,3 +90,29 @@ def test_components_settle_on_a_long_shuffled_chain(spark):
         assert got[f"p{i:04d}"] == ("p0000", n)
     assert got[f"p{n:04d}"] == (f"p{n:04d}", 1)
     assert got[f"p{n + 1:04d}"] == (f"p{n + 1:04d}", 1)
+
+
+def test_running_total_shares_ties_and_skips_nulls(spark):
+    rng = random.Random(5)
+    # Made-up rows: repeated days per key, NULL values and a NULL key.
+    rows = [
+        (rng.choice(["a", "b", None]), rng.randint(1, 6), rng.choice([None, 1.0, 2.5, -1.0]))
+        for _ in range(300)
+    ]
+    df = spark.createDataFrame(rows, "k string, d int, x double")
+    got = sorted(
+        (r.k or "", r.d, r.x if r.x is not None else float("nan"), r.total)
+        for r in with_running_total(df, ["k"], "d", "x", "total").collect()
+    )
+    expected = []
+    for k, d, x in rows:
+        upto = [v for kk, dd, v in rows if kk == k and dd <= d and v is not None]
+        expected.append((k or "", d, x if x is not None else float("nan"), sum(upto) if upto else None))
+    expected.sort()
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[:2] == e[:2]
+        if e[3] is None:
+            assert g[3] is None
+        else:
+            assert math.isclose(g[3], e[3])
