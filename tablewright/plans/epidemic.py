@@ -618,17 +618,22 @@ FROM ({RUNNING_VACCINATIONS_SQL})
 """
 
 
-def vaccination_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Running doses per country and day plus the running total as a
-    percentage of population, to two places; not capped at 100, since doses
-    are counted rather than people."""
-    running = running_vaccinations(deaths, vaccinations)
+def with_coverage(running: DataFrame) -> DataFrame:
+    """Add percent_vaccinated to running-vaccination rows: the running total
+    as a percentage of population, to two places; not capped at 100, since
+    doses are counted rather than people."""
     return running.withColumn(
         "percent_vaccinated",
         round_half_away(percentage("rolling_people_vaccinated", "population"), 2),
     )
 
 
+def vaccination_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Running doses per country and day plus the running total as a
+    percentage of population (see :func:`with_coverage`)."""
+    return with_coverage(running_vaccinations(deaths, vaccinations))
+
+
 def vaccination_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vaccination_coverage(_deaths(spark, tables_dir), _vaccinations(spark, tables_dir))
 
@@ -967,8 +972,13 @@ def exploration_run(
     finished tables and writes only the missing ones. The inputs are only
     read.
     """
+    spark = deaths.sparkSession
     reports = exploration_reports(deaths, vaccinations)
-    return write_reports(deaths.sparkSession, reports, out_dir, resume=resume)
+    # Coverage is the running report plus one column: derive it from the
+    # running table written just before it instead of joining again.
+    running_path = f"{out_dir.rstrip('/')}/epi_running_vaccinations"
+    reports["epi_vaccination_coverage"] = lambda: with_coverage(spark.read.parquet(running_path))
+    return write_reports(spark, reports, out_dir, resume=resume)
 
 
 def exploration_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:

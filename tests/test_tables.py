@@ -102,6 +102,8 @@ def test_exploration_run_counts_and_resume(spark, tmp_path):
         assert counts[name] == build().count(), name
     rerun = dict(spark_rows(E.exploration_run(deaths, vacc, out)))
     assert rerun == counts
+    written = spark.read.parquet(os.path.join(out, "epi_vaccination_coverage"))
+    assert_same_rows(spark_rows(written), spark_rows(E.vaccination_coverage(deaths, vacc)))
 
 
 def test_jobs_report_run_counts(spark, tmp_path):
