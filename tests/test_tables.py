@@ -118,3 +118,12 @@ def test_jobs_report_run_counts(spark, tmp_path):
     for name, build in builders.items():
         assert counts[name] == build().count(), name
     assert dict(spark_rows(J.report_run(raw, terms, out, resume=True))) == counts
+
+
+def test_vaccination_upsert_matches_and_reruns(spark, tmp_path):
+    vacc = _read(spark, "odd", "covid_vaccinations")
+    path = str(tmp_path / "vaccinations_latest")
+    E.vaccination_upsert(vacc, path)
+    again = E.vaccination_upsert(vacc, path)
+    expected = duck_rows(duckdb_connection(tables_dir("odd")), E.VACCINATION_UPSERT_SQL)
+    assert_same_rows(spark_rows(again), expected)
