@@ -11,6 +11,7 @@ from tablewright.plans import epidemic as E
 from tablewright.plans import housing as H
 from tablewright.plans import jobs as J
 from tablewright.sources.sinks import is_complete, write_table
+from tablewright.sources.snapshots import SnapshotTable
 from tablewright.sources.tables import table_path
 
 
@@ -127,3 +128,18 @@ def test_vaccination_upsert_matches_and_reruns(spark, tmp_path):
     again = E.vaccination_upsert(vacc, path)
     expected = duck_rows(duckdb_connection(tables_dir("odd")), E.VACCINATION_UPSERT_SQL)
     assert_same_rows(spark_rows(again), expected)
+
+
+def test_snapshot_table_ignores_an_unfinished_write(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "table"))
+    first = spark.range(5).withColumnRenamed("id", "n")
+    table.commit(first)
+    # A write stopped half-way: files of the next snapshot but no marker.
+    stopped = tmp_path / "table" / "v=00000002"
+    stopped.mkdir()
+    spark.range(100).toPandas().to_parquet(str(stopped / "part-0.parquet"))
+    assert table.versions() == [1]
+    assert sorted(r.n for r in table.read().collect()) == list(range(5))
+    second = table.commit(spark.range(7).withColumnRenamed("id", "n"))
+    assert table.versions() == [1, 2]
+    assert sorted(r.n for r in second.collect()) == list(range(7))
