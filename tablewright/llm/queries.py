@@ -3,10 +3,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import language, quality, secrets
+from tablewright.llm import bpe, language, packing, quality, secrets, token_files
+from tablewright.llm.batches import id_and_text, text_parts
+from tablewright.session import work_path
 from tablewright.sources.tables import read_table
 
 
@@ -53,3 +62,58 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality.judge(read_table(spark, tables_dir, "documents"))
     kept = ~F.col("base_failed") & F.col("rejected_by").isNull()
     return judged.withColumn("kept", kept)
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    path = _tokenizer("word_bpe_49k.json")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = bpe.transducer(path)
+        for doc_ids, texts in text_parts(batches):
+            counts, encoded, decoded = [], [], []
+            for text in texts:
+                ids = words.encode(text)
+                counts.append(len(ids) // 4)
+                encoded.append(hashlib.sha256(ids).hexdigest())
+                plain = "".join(words.decode(np.frombuffer(ids, "<u4").tolist()))
+                decoded.append(hashlib.sha256(plain.encode()).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    rows = id_and_text(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return rows.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1,024 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack(docs, _tokenizer("byte_bpe_50k.json")).select(
+        "doc_id",
+        "start",
+        (F.length("tokens") / 4).cast("long").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def token_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token sequences and describe each as read back."""
+    folder = work_path(spark, "sequences", uuid.uuid4().hex)
+    docs = read_table(spark, tables_dir, "documents")
+    token_files.write_sequences(docs, folder, _tokenizer("word_bpe_49k.json"), end_id=1)
+    return token_files.read_documents(spark, folder).select(
+        F.col("id").alias("doc_id"),
+        "start",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )
