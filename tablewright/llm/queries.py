@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, language, packing, quality, secrets, token_files
+from tablewright.llm import bpe, jaccard, language, main_text, packing, quality, secrets, token_files, toxicity
 from tablewright.llm.batches import id_and_text, text_parts
 from tablewright.session import work_path
 from tablewright.sources.tables import read_table
@@ -117,3 +117,31 @@ def token_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"),
     )
+
+
+def main_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    text = main_text.extract_main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return text.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled
+    ones; the rest is marked as held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _id_hash(5) == 0
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def similar_documents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their word shingles."""
+    return jaccard.similar_groups(read_table(spark, tables_dir, "documents"))
