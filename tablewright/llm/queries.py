@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, jaccard, language, main_text, packing, quality, secrets, token_files, toxicity
+from tablewright.llm import bpe, jaccard, language, main_text, neighbours, packing, quality, secrets, token_files, toxicity
 from tablewright.llm.batches import id_and_text, text_parts
 from tablewright.session import work_path
 from tablewright.sources.tables import read_table
@@ -145,3 +145,9 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their word shingles."""
     return jaccard.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
