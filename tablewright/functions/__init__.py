@@ -1,7 +1,6 @@
 """Column expressions used by the operators and analyses."""
 
 from tablewright.functions.numeric import (
-    guarded_percentage,
     nan_to_null,
     percentage,
     round_half_away,
@@ -9,10 +8,9 @@ from tablewright.functions.numeric import (
     text_to_double,
 )
 from tablewright.functions.text import (
-    contains_ignore_case,
+    fold_case,
     is_blank,
     is_not_blank,
-    matches_any,
     part_from_right,
     recode_values,
     recode_yes_no,
@@ -20,11 +18,9 @@ from tablewright.functions.text import (
 )
 
 __all__ = [
-    "contains_ignore_case",
-    "guarded_percentage",
+    "fold_case",
     "is_blank",
     "is_not_blank",
-    "matches_any",
     "nan_to_null",
     "part_from_right",
     "percentage",

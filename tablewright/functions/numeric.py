@@ -39,14 +39,9 @@ def percentage(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return safe_ratio(numerator, denominator) * F.lit(100.0)
 
 
-def guarded_percentage(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """Like :func:`percentage`, but 0 when the denominator is 0."""
-    d = _col(denominator)
-    return F.when(d == 0, F.lit(0.0)).otherwise(_col(numerator) / d * F.lit(100.0))
-
-
 # A decimal or scientific-notation number with an optional sign, nothing else.
-NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# It ends where no character follows; "$" would allow a line break there.
+NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?(?!(?s:.))"
 
 
 def text_to_double(c: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ Spark's generated code."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +32,15 @@ def is_not_blank(c: ColumnOrName) -> Column:
     return c.isNotNull() & (c != "") & (F.trim(c) != "")
 
 
-def contains_ignore_case(c: ColumnOrName, needle: str) -> Column:
-    """Literal substring test ignoring case; NULL text gives False."""
-    return F.coalesce(F.lower(_col(c)).contains(needle.lower()), F.lit(False))
+def fold_case(c: ColumnOrName) -> Column:
+    """Text folded for comparing it without regard to case, one letter becoming
+    several where Unicode says so (ß gives ss).
+
+    The folded text is in upper case, which does that; going through lower case
+    first unites letters with two capitals. The dotless i is set aside, as it
+    would become a plain one.
+    """
+    return F.upper(F.translate(F.lower(_col(c)), "\u0131", "\ue000"))
 
 
 def regex_flags_ignore_case(pattern: str) -> str:
@@ -42,16 +48,6 @@ def regex_flags_ignore_case(pattern: str) -> str:
     return "(?iu)" + pattern
 
 
-def matches_any(c: ColumnOrName, patterns: Iterable[str]) -> Column:
-    """True when the text contains a match of any of the regular expressions,
-    ignoring case; NULL text or an empty list gives False."""
-    patterns = list(patterns)
-    if not patterns:
-        return F.lit(False)
-    alternation = "|".join(f"(?:{p})" for p in patterns)
-    return F.coalesce(_col(c).rlike(regex_flags_ignore_case(alternation)), F.lit(False))
-
-
 def recode_values(c: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     """Replace listed values and pass everything else through unchanged.
 

@@ -18,6 +18,7 @@ round) and lets a lost executor be recovered from the last written round.
 from __future__ import annotations
 
 import uuid
+from itertools import count as count_from
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,6 @@ def connected_components(
     links: DataFrame,
     node: str = "node",
     attribute: str = "attribute",
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
@@ -74,8 +74,6 @@ def connected_components(
     pairs, and two nodes are connected when they share an attribute value,
     directly or through other nodes. Returns (node, component,
     component_size); a node without links is its own component of size 1.
-    Raises if the steps have not settled after ``max_rounds`` rounds, which
-    the algorithm's bound makes far more than any real graph needs.
     """
     spark = nodes.sparkSession
     work = f"{shared_dir(spark)}/components/{uuid.uuid4().hex}"
@@ -84,15 +82,13 @@ def connected_components(
     stars = pairs.join(centres, "t").select(F.col("n").alias("x"), F.col("c").alias("y"))
     edges = write_and_read(_undirected(stars), f"{work}/round=0")
     count = edges.count()
-    for r in range(1, max_rounds + 1):
+    for r in count_from(1):
         stepped = write_and_read(_small_star(_large_star(edges)), f"{work}/round={r}")
         new_count = stepped.count()
         same = new_count == count and stepped.join(edges, ["a", "b"], "left_anti").limit(1).count() == 0
         edges, count = stepped, new_count
         if same:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     hubs = _both_ways(edges).groupBy("u").agg(F.min("v").alias("m"))
     labelled = (
         nodes.select(F.col(node).alias("n"))

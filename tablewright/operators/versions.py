@@ -61,8 +61,8 @@ def number_within_key(
     bigint.
 
     A key holding a large share of the rows is not numbered in one task:
-    the order range is cut into ``buckets`` equal-width buckets (by default
-    the number of shuffle partitions) and rows are numbered per (key,
+    the order is cut into ``buckets`` ranges of about as many rows each (by
+    default the number of shuffle partitions) and rows are numbered per (key,
     bucket), so such a key is spread over many tasks. Each bucket then adds
     the number of rows of its key in earlier buckets. Those counts have one
     row per (key, bucket) present; the window that sums them holds one
@@ -73,14 +73,10 @@ def number_within_key(
     keys = list(keys)
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
     o = F.col(order)
-    if lo is None or hi == lo:
-        bucket = F.when(o.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    else:
-        width = (float(hi) - float(lo)) / n
-        inner = F.least(F.floor((o - F.lit(lo)) / F.lit(width)), F.lit(n - 1))
-        bucket = F.when(o.isNull(), F.lit(-1)).otherwise(inner).cast("int")
+    cuts = df.agg(F.percentile_approx(order, [k / n for k in range(1, n)] or [1.0])).first()[0]
+    passed = F.filter(F.lit(sorted(set(cuts or [0]))), lambda cut: cut < o)
+    bucket = F.when(o.isNull(), F.lit(-1)).otherwise(F.size(passed))
     # One struct column holds the key: struct equality treats NULL fields as
     # equal, so the join below is a plain equi-join on the same columns the
     # window is partitioned by, and the numbered rows are not shuffled again.

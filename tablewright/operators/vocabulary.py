@@ -4,10 +4,10 @@ A vocabulary is a small table of terms (facet, term, match_mode, position).
 Its terms are turned into Spark expressions with the terms as literals, so a
 text column is matched against every term in one pass, inside generated
 code, with each regular expression compiled once per task. Only the
-vocabulary itself is read on the driver, and its size is checked first.
+vocabulary itself is read on the driver.
 
 Per-term results (counts, means, pairs) are computed by exploding each row's
-matched term positions and aggregating with map-side combining; the
+matched terms and aggregating with map-side combining; the
 vocabulary table is then joined back so that terms without matches are
 listed too.
 """
@@ -23,8 +23,8 @@ from tablewright.functions.text import regex_flags_ignore_case
 
 LITERAL = "literal"
 REGEX = "regex"
-# Vocabularies are compiled into expressions; larger ones belong in a join.
-MAX_TERMS = 2000
+# Terms per array expression; several arrays hold a larger vocabulary.
+TERMS_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -47,18 +47,6 @@ def facet_table(terms: DataFrame, facet: str) -> DataFrame:
     )
 
 
-def facet_terms(terms: DataFrame, facet: str, max_terms: int = MAX_TERMS) -> list[Term]:
-    """The terms of one facet in position order, read after checking that
-    there are at most ``max_terms`` of them."""
-    table = facet_table(terms, facet)
-    rows = table.orderBy("position", "term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(
-            f"facet {facet!r} has more than {max_terms} terms; match it with a join instead"
-        )
-    return [Term(r["term"], int(r["position"]), r["match_mode"] or LITERAL) for r in rows]
-
-
 @dataclass
 class Vocabulary:
     """A vocabulary table and its terms per facet, read in one pass."""
@@ -73,16 +61,13 @@ class Vocabulary:
         return facet_table(self.table, facet)
 
 
-def load_vocabulary(terms: DataFrame, max_terms: int = MAX_TERMS) -> Vocabulary:
-    """Read all facets of a vocabulary table with one job, after checking
-    that it holds at most ``max_terms`` distinct (facet, term) pairs."""
+def load_vocabulary(terms: DataFrame) -> Vocabulary:
+    """Read all facets of a vocabulary table with one job."""
     distinct = terms.groupBy("facet", "term").agg(
         F.min("position").alias("position"),
         F.first("match_mode", ignorenulls=True).alias("match_mode"),
     )
-    rows = distinct.limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"vocabulary has more than {max_terms} terms; match it with a join instead")
+    rows = distinct.collect()
     facets: dict[str, list[Term]] = {}
     for r in sorted(rows, key=lambda r: (r["facet"], r["position"], r["term"])):
         facets.setdefault(r["facet"], []).append(
@@ -121,13 +106,14 @@ def any_term_matches(text: Column, terms: list[Term], mode: str | None = None) -
     return F.coalesce(out, F.lit(False))
 
 
-def matched_positions(text: Column, terms: list[Term], mode: str | None = None) -> Column:
-    """Array of the positions of the terms that ``text`` contains (empty for
-    NULL text), in position order."""
+def matched_terms(text: Column, terms: list[Term], mode: str | None = None) -> Column:
+    """Array of the terms that ``text`` contains (empty for NULL text), in the
+    order of ``terms``."""
     if not terms:
-        return F.array().cast("array<int>")
-    hits = F.array(*[F.when(term_matches(text, t, mode), F.lit(t.position)) for t in terms])
-    return F.filter(hits, lambda p: p.isNotNull())
+        return F.array().cast("array<string>")
+    hits = [F.when(term_matches(text, t, mode), F.lit(t.term)) for t in terms]
+    blocks = [F.array(*hits[k : k + TERMS_PER_BLOCK]) for k in range(0, len(hits), TERMS_PER_BLOCK)]
+    return F.filter(F.concat(*blocks), lambda term: term.isNotNull())
 
 
 def term_stats(
@@ -149,12 +135,12 @@ def term_stats(
     """
     mean_name = mean_name or f"mean_{value}"
     hits = rows.select(
-        F.explode(matched_positions(F.col(text), terms, mode)).alias("__position"), F.col(value)
+        F.explode(matched_terms(F.col(text), terms, mode)).alias("__term"), F.col(value)
     )
-    stats = hits.groupBy("__position").agg(
+    stats = hits.groupBy("__term").agg(
         F.count(F.lit(1)).alias("count"), F.avg(value).alias("__mean")
     )
-    joined = vocabulary.join(stats, vocabulary["position"] == stats["__position"], "left")
+    joined = vocabulary.join(stats, vocabulary["term"] == stats["__term"], "left")
     return joined.select(
         F.col("term").alias(label),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
@@ -165,41 +151,39 @@ def term_stats(
 def term_pair_counts(
     rows: DataFrame,
     text: str,
+    vocabulary: DataFrame,
     terms: list[Term],
     mode: str | None = None,
 ) -> DataFrame:
     """For every unordered pair of distinct terms, the number of rows whose
-    text contains both. Pairs are formed within each row's matched terms,
-    whose number is bounded by the vocabulary, and every pair of the
-    (size-checked) vocabulary is listed, with 0 when no row has both.
-    Columns: term_a, term_b (term_a has the smaller position), both_count.
+    text contains both. Pairs are formed within each row's matched terms, and
+    every pair of the vocabulary is listed, with 0 when no row has both.
+    Columns: term_a, term_b (term_a comes first by position, then by text),
+    both_count.
     """
-    matched = rows.select(matched_positions(F.col(text), terms, mode).alias("__matched"))
-    positions = F.col("__matched")
+    matched = rows.select(matched_terms(F.col(text), terms, mode).alias("__matched"))
+    found = F.col("__matched")
     pairs = matched.select(
         F.explode(
             F.flatten(
                 F.transform(
-                    positions,
-                    lambda a: F.transform(
-                        F.filter(positions, lambda b: b > a),
+                    found,
+                    lambda a, i: F.transform(
+                        F.slice(found, i + 2, F.size(found)),
                         lambda b: F.struct(a.alias("a"), b.alias("b")),
                     ),
                 )
             )
         ).alias("pair")
     )
-    counts = pairs.groupBy(F.col("pair.a").alias("__a"), F.col("pair.b").alias("__b")).agg(
+    counts = pairs.groupBy(F.col("pair.a").alias("term_a"), F.col("pair.b").alias("term_b")).agg(
         F.count(F.lit(1)).alias("both_count")
     )
-    ordered = sorted(terms, key=lambda t: (t.position, t.term))
-    all_pairs = rows.sparkSession.createDataFrame(
-        [(a.term, a.position, b.term, b.position) for i, a in enumerate(ordered) for b in ordered[i + 1 :]],
-        "term_a string, pa int, term_b string, pb int",
-    )
-    joined = all_pairs.join(
-        counts, (F.col("pa") == F.col("__a")) & (F.col("pb") == F.col("__b")), "left"
-    )
-    return joined.select(
-        "term_a", "term_b", F.coalesce(F.col("both_count"), F.lit(0)).cast("bigint").alias("both_count")
+    first = vocabulary.select(F.col("term").alias("term_a"), F.col("position").alias("__a"))
+    second = vocabulary.select(F.col("term").alias("term_b"), F.col("position").alias("__b"))
+    ordered = F.struct("__a", "term_a") < F.struct(F.col("__b").alias("__a"), F.col("term_b").alias("term_a"))
+    return (
+        first.join(second, ordered)
+        .join(counts, ["term_a", "term_b"], "left")
+        .select("term_a", "term_b", F.coalesce("both_count", F.lit(0)).cast("bigint").alias("both_count"))
     )

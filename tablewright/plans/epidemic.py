@@ -24,11 +24,11 @@ from tablewright.functions.numeric import (
     round_half_away,
     text_to_double,
 )
-from tablewright.functions.text import is_blank, is_not_blank
+from tablewright.functions.text import fold_case, is_blank, is_not_blank
 from tablewright.operators.running import step_running_totals
 from tablewright.operators.versions import latest_per_key
-from tablewright.session import work_path
-from tablewright.sources.sinks import write_reports
+from tablewright.session import input_work_path, work_path
+from tablewright.sources.sinks import run_folder, write_reports
 from tablewright.sources.snapshots import SnapshotTable
 from tablewright.sources.tables import read_table, table_path
 
@@ -132,8 +132,9 @@ ORDER BY location, date
 
 def location_search(deaths: DataFrame, text: str) -> DataFrame:
     """Infection-rate rows of locations whose name contains ``text``,
-    ignoring case; spaces count."""
-    matching = deaths.filter(F.lower(F.col("location")).contains(text.lower()))
+    ignoring case as Unicode folds it (``strasse`` finds ``Straße``); spaces
+    count."""
+    matching = deaths.filter(fold_case(F.col("location")).contains(fold_case(F.lit(text))))
     return infection_rate(matching)
 
 
@@ -484,23 +485,23 @@ WITH latest AS (
         FROM covid_deaths)
     WHERE rn = 1
 ), expected AS (
-    SELECT iso_code, location, date, total_cases,
+    SELECT iso_code, location, date, continent, total_cases,
            sum(coalesce(new_cases, 0)) OVER (PARTITION BY iso_code, location ORDER BY date) AS expected_total_cases
     FROM latest
-    WHERE trim(continent) <> ''
 )
 SELECT iso_code, location, date, total_cases, expected_total_cases,
        total_cases - expected_total_cases AS difference
 FROM expected
-WHERE total_cases IS NULL OR total_cases <> expected_total_cases
+WHERE trim(continent) <> '' AND (total_cases IS NULL OR total_cases <> expected_total_cases)
 """
 
 
 def total_consistency(deaths: DataFrame) -> DataFrame:
     """Country-days whose reported cumulative cases differ from the running
     sum of reported daily cases (missing days counted as 0), after keeping
-    the latest version of each day."""
-    latest = country_rows(latest_day_versions(deaths))
+    the latest version of each day. The sum takes in all rows of a series, also
+    those delivered without a continent, which aren't reported themselves."""
+    latest = latest_day_versions(deaths)
     w = (
         Window.partitionBy("iso_code", "location")
         .orderBy("date")
@@ -510,10 +511,11 @@ def total_consistency(deaths: DataFrame) -> DataFrame:
         "iso_code",
         "location",
         "date",
+        "continent",
         "total_cases",
         F.sum(F.coalesce(F.col("new_cases"), F.lit(0.0))).over(w).alias("expected_total_cases"),
     )
-    return expected.filter(
+    return country_rows(expected).drop("continent").filter(
         F.col("total_cases").isNull() | (F.col("total_cases") != F.col("expected_total_cases"))
     ).withColumn("difference", F.col("total_cases") - F.col("expected_total_cases"))
 
@@ -565,6 +567,29 @@ def vaccination_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return d.join(v, JOIN_KEY, "inner").withColumn("dose", text_to_double("new_vaccinations"))
 
 
+def joined_dose_sums(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per (location, date, iso code) that both tables have: the largest
+    ``population`` and the sum ``dose`` over the joined pairs.
+
+    Each table is first reduced to one row per key, the country rows to their
+    number and the vaccinations to their dose sum, whose product is the sum
+    over all pairs.
+    """
+    d = (
+        country_rows(deaths)
+        .groupBy(*JOIN_KEY)
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("population").alias("population"))
+    )
+    v = (
+        vaccinations.withColumn("dose", text_to_double("new_vaccinations"))
+        .groupBy(*JOIN_KEY)
+        .agg(F.sum("dose").alias("dose_sum"))
+    )
+    return d.join(v, JOIN_KEY, "inner").select(
+        *JOIN_KEY, "population", (F.col("n_rows") * F.col("dose_sum")).alias("dose")
+    )
+
+
 RUNNING_VACCINATIONS_SQL = """
 WITH pairs AS (
     SELECT d.location, d.date, d.population, v.new_vaccinations,
@@ -587,17 +612,12 @@ def running_dose_pairs(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     running total ``rolling_people_vaccinated`` of their location up to
     their date; equal dates share one total, NULL until a number appears.
 
-    Both inputs are hash-partitioned by (location, date) once. The join on
-    the three keys, the per-day dose sums and the join of the rows with
-    their day's total all use that partitioning, so the rows are shuffled
-    once; only the per-day sums (one row per location-day) move again for
-    the running window over each location's days.
+    The daily doses come from per-key aggregates (:func:`joined_dose_sums`), so
+    the row-level join is made once.
     """
-    d = country_rows(deaths).select(*JOIN_KEY, "population").repartition("location", "date")
-    v = vaccinations.select(*JOIN_KEY, "new_vaccinations").repartition("location", "date")
-    pairs = d.join(v, JOIN_KEY, "inner").withColumn("dose", text_to_double("new_vaccinations"))
-    steps = step_running_totals(pairs, ["location"], "date", "dose", "rolling_people_vaccinated")
-    return pairs.join(steps, ["location", "date"], "inner")
+    daily = joined_dose_sums(deaths, vaccinations)
+    steps = step_running_totals(daily, ["location"], "date", "dose", "rolling_people_vaccinated")
+    return vaccination_pairs(deaths, vaccinations).join(steps, ["location", "date"], "inner")
 
 
 def running_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -649,8 +669,8 @@ ORDER BY total_vaccinations DESC NULLS LAST
 def total_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Largest running dose total per country, highest first. With negative
     corrections it can differ from the plain sum."""
-    pairs = vaccination_pairs(deaths, vaccinations)
-    steps = step_running_totals(pairs, ["location"], "date", "dose", "rolling")
+    daily = joined_dose_sums(deaths, vaccinations)
+    steps = step_running_totals(daily, ["location"], "date", "dose", "rolling")
     return (
         steps.groupBy("location")
         .agg(F.max("rolling").alias("total_vaccinations"))
@@ -686,25 +706,12 @@ FROM per_location p
 def vaccination_coverage_latest(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Latest running dose total and coverage per country.
 
-    Both tables are first reduced to one row per (location, date, iso code):
-    the number of country rows and their largest population on one side, the
-    dose sum on the other. The joined pairs of a key then contribute
-    ``rows * dose sum``, so the row-level join is never materialised.
+    Works on per-key aggregates (:func:`joined_dose_sums`), so the row-level
+    join is never materialised.
     """
-    d = (
-        country_rows(deaths)
-        .groupBy(*JOIN_KEY)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("population").alias("population"))
-    )
-    v = (
-        vaccinations.withColumn("dose", text_to_double("new_vaccinations"))
-        .groupBy(*JOIN_KEY)
-        .agg(F.sum("dose").alias("dose_sum"))
-    )
-    keys = d.join(v, JOIN_KEY, "inner")
-    per_location = keys.groupBy("location").agg(
+    per_location = joined_dose_sums(deaths, vaccinations).groupBy("location").agg(
         F.max("date").alias("last_date"),
-        F.sum(F.col("n_rows") * F.col("dose_sum")).alias("rolling_people_vaccinated"),
+        F.sum("dose").alias("rolling_people_vaccinated"),
         F.max(F.struct("date", "population")).alias("last"),
     )
     return per_location.select(
@@ -902,7 +909,7 @@ def daily_upsert(deaths: DataFrame, table_path_: str) -> DataFrame:
 
 
 def daily_upsert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_upsert(_deaths(spark, tables_dir), work_path(spark, "epidemic", "daily_latest"))
+    return daily_upsert(_deaths(spark, tables_dir), input_work_path(spark, ["epidemic", "daily_latest"], table_path(tables_dir, DEATHS)))
 
 
 DAILY_UPSERT_SQL = """
@@ -927,7 +934,8 @@ def vaccination_upsert(vaccinations: DataFrame, table_path_: str) -> DataFrame:
 
 def vaccination_upsert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vaccination_upsert(
-        _vaccinations(spark, tables_dir), work_path(spark, "epidemic", "vaccinations_latest")
+        _vaccinations(spark, tables_dir),
+        input_work_path(spark, ["epidemic", "vaccinations_latest"], table_path(tables_dir, VACCINATIONS)),
     )
 
 
@@ -963,22 +971,22 @@ def exploration_reports(deaths: DataFrame, vaccinations: DataFrame) -> dict:
 
 
 def exploration_run(
-    deaths: DataFrame, vaccinations: DataFrame, out_dir: str, resume: bool = False
+    deaths: DataFrame, vaccinations: DataFrame, out_dir: str, run_id: str | None = None
 ) -> DataFrame:
-    """Write every exploration report to ``out_dir/<report>`` and return
-    (report, row_count) counted from the written tables.
+    """Write every exploration report to ``out_dir/<run id>/<report>`` and
+    return (report, row_count) counted from the written tables.
 
-    A rerun replaces each table; with ``resume`` a stopped run keeps the
-    finished tables and writes only the missing ones. The inputs are only
-    read.
+    To finish a stopped run, pass its ``run_id``; without one, a new run writes
+    every table. The inputs are only read.
     """
     spark = deaths.sparkSession
     reports = exploration_reports(deaths, vaccinations)
     # Coverage is the running report plus one column: derive it from the
     # running table written just before it instead of joining again.
-    running_path = f"{out_dir.rstrip('/')}/epi_running_vaccinations"
+    folder = run_folder(out_dir, run_id)
+    running_path = f"{folder}/epi_running_vaccinations"
     reports["epi_vaccination_coverage"] = lambda: with_coverage(spark.read.parquet(running_path))
-    return write_reports(spark, reports, out_dir, resume=resume)
+    return write_reports(spark, reports, folder)
 
 
 def exploration_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -998,7 +1006,6 @@ def case_forecast(
     deaths: DataFrame,
     horizon: int = FORECAST_DAYS,
     window_days: int = 7,
-    max_weekly_growth: float = 2.0,
 ) -> DataFrame:
     """Forecast each country's daily new cases for ``horizon`` days after its
     last reported date.
@@ -1009,9 +1016,9 @@ def case_forecast(
     an exact daily rate however sparse the reporting. The recent window is
     the reports of the last ``window_days`` calendar days, the prior window
     the ``window_days`` before. The recent rate is the level (0 if negative
-    from revisions); the ratio of the two rates is the growth per window,
-    bounded to [1/max_weekly_growth, max_weekly_growth] and 1 unless both
-    rates are positive. Day h ahead is level * growth^(h/window_days).
+    from revisions). The growth per window is the ratio of the two rates after
+    adding their mean to both, which draws it towards 1, the more the less the
+    rates tell; it is 1 if both are 0. Day h ahead is level * growth^(h/window_days).
 
     Columns: iso_code, location, last_reported_date, forecast_date,
     horizon_day, daily_level, weekly_growth, predicted_new_cases.
@@ -1031,17 +1038,12 @@ def case_forecast(
     prior_days = F.coalesce(F.datediff("recent_from", "prior_from"), full)
     recent_rate = F.col("recent") / recent_days
     prior_rate = F.col("prior") / prior_days
-    growth = F.when(
-        (recent_rate > 0) & (prior_rate > 0),
-        F.least(
-            F.greatest(recent_rate / prior_rate, F.lit(1.0 / max_weekly_growth)),
-            F.lit(max_weekly_growth),
-        ),
-    ).otherwise(F.lit(1.0))
-    level = F.greatest(F.coalesce(recent_rate, F.lit(0.0)), F.lit(0.0))
+    recent_rate, prior_rate = (F.greatest(F.coalesce(r, F.lit(0.0)), F.lit(0.0)) for r in (recent_rate, prior_rate))
+    mean = (recent_rate + prior_rate) / 2
+    growth = F.when(mean > 0, (recent_rate + mean) / (prior_rate + mean)).otherwise(1.0)
     fitted = sums.select(
         "iso_code", "location", "last_reported_date",
-        level.alias("daily_level"), growth.alias("weekly_growth"),
+        recent_rate.alias("daily_level"), growth.alias("weekly_growth"),
     )
     ahead = fitted.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return ahead.select(

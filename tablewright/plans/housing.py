@@ -13,6 +13,8 @@ The SQL constants state each result for DuckDB over a view named
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +24,10 @@ from tablewright.operators.fill import fill_from_group, group_donors
 from tablewright.operators.graph import connected_components
 from tablewright.operators.profile import describe_numeric, profile_columns
 from tablewright.operators.versions import first_per_key, number_within_key
-from tablewright.session import work_path
-from tablewright.sources.sinks import is_complete, write_and_read, write_table
+from tablewright.session import input_work_path, work_path
+from tablewright.sources.sinks import is_complete, list_subfolders, write_and_read
 from tablewright.sources.tables import read_table, table_path
-from tablewright.streaming.batchlog import BATCH_COLUMN, BatchLog, file_stream, stream_tag
+from tablewright.streaming.batchlog import BATCH_COLUMN, BatchLog, file_stream
 from tablewright.streaming.keyed import keep_per_key_stream, read_kept
 
 SALES = "housing_sales"
@@ -85,8 +87,9 @@ BY_PARCEL_SQL = "SELECT * FROM housing_sales ORDER BY ParcelID NULLS FIRST"
 
 
 def by_parcel(sales: DataFrame) -> DataFrame:
-    """All sales in parcel order (NULL parcels first) for review."""
-    return sales.orderBy(F.col("ParcelID").asc_nulls_first())
+    """All sales in parcel order (NULL parcels first) for review. Sales of one
+    parcel are ordered by id, so a large parcel is sorted by many tasks."""
+    return sales.orderBy(F.col("ParcelID").asc_nulls_first(), "UniqueID")
 
 
 def by_parcel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +303,7 @@ def write_cleaned(sales: DataFrame, out_path: str) -> DataFrame:
 
 
 def cleaned_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_cleaned(_sales(spark, tables_dir), work_path(spark, "housing", "cleaned_sales"))
+    return write_cleaned(_sales(spark, tables_dir), input_work_path(spark, ["housing", "cleaned_sales"], table_path(tables_dir, SALES)))
 
 
 # ---------------------------------------------------------------- checks and reports
@@ -376,11 +379,15 @@ REASON_MISSING_ADDRESS = "missing_address"
 
 def sale_problems(sales: DataFrame) -> DataFrame:
     """Every sale with an array ``reasons`` of the problems that keep it from
-    being cleaned or priced (empty when there are none)."""
+    being cleaned or priced (empty when there are none). Only sales without an
+    address are held against the other sales of their parcel."""
     donors = group_donors(sales, "ParcelID", "PropertyAddress").select(
         F.col("__donor_key").alias("__parcel"), F.lit(True).alias("__has_donor")
     )
-    joined = sales.join(donors, F.col("ParcelID") == F.col("__parcel"), "left")
+    lacking = sales.filter(F.col("PropertyAddress").isNull())
+    joined = lacking.join(donors, F.col("ParcelID") == F.col("__parcel"), "left").unionByName(
+        sales.filter(F.col("PropertyAddress").isNotNull()), allowMissingColumns=True
+    )
     missing_parcel = F.col("ParcelID").isNull()
     bad_price = F.col("SalePrice").isNull() | ~(F.col("SalePrice") > 0)
     missing_address = F.col("PropertyAddress").isNull() & F.col("__has_donor").isNull()
@@ -406,26 +413,25 @@ def validate_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_sales(_sales(spark, tables_dir))
 
 
-def quarantine_sales(sales: DataFrame, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_sales(sales: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Split the sales before the cleanup.
 
     Writes one row per (UniqueID, reason) of the failing sales to the
-    quarantine table at ``quarantine_path``, replacing earlier content, and
-    returns that table read back together with the sales that have no
-    problem, unchanged and still lazy. Only failing rows are written, so the
-    quarantine stays as small as the problems are.
+    table ``quarantine`` in ``out_dir``, and the sales that have no problem,
+    unchanged, to the table ``passing``. Returns both, read back.
     """
     problems = sale_problems(sales)
     quarantined = write_and_read(
-        problems.select("UniqueID", F.explode("reasons").alias("reason")), quarantine_path
+        problems.select("UniqueID", F.explode("reasons").alias("reason")), f"{out_dir}/quarantine"
     )
     passing = problems.filter(F.size("reasons") == 0).drop("reasons")
-    return quarantined, passing
+    return quarantined, write_and_read(passing, f"{out_dir}/passing")
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined, _ = quarantine_sales(
-        _sales(spark, tables_dir), work_path(spark, "housing", "quarantine")
+        _sales(spark, tables_dir),
+        input_work_path(spark, ["housing", "checked_sales"], table_path(tables_dir, SALES)),
     )
     return quarantined
 
@@ -550,7 +556,7 @@ def stream_dedupe(sales_stream: DataFrame, work_dir: str, checkpoint: str) -> Da
 
 def stream_dedupe_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, SALES)
-    base = work_path(spark, "streams", "sales_dedupe", stream_tag(path))
+    base = input_work_path(spark, ["streams", "sales_dedupe"], path)
     return stream_dedupe(file_stream(spark, path), f"{base}/tables", f"{base}/checkpoint")
 
 
@@ -618,7 +624,7 @@ def incremental_clean(batches, work_dir: str) -> DataFrame:
     for batch_id, rows in batches:
         if is_complete(spark, touched_log.batch_path(batch_id)):
             continue
-        write_table(rows, f"{base}/received/batch={batch_id}")
+        rows = write_and_read(rows, f"{base}/received/batch={batch_id}")
         received = (
             spark.read.option("basePath", f"{base}/received")
             .parquet(f"{base}/received")
@@ -630,18 +636,41 @@ def incremental_clean(batches, work_dir: str) -> DataFrame:
     return read_incremental(spark, base, clean(batches[0][1]).schema)
 
 
-def yearly_batches(sales: DataFrame) -> list[tuple[int, DataFrame]]:
+def yearly_batches(sales: DataFrame, first_id: int = 0) -> list[tuple[int, DataFrame]]:
     """The sales split by the calendar year of the sale date, one batch per
-    year present. Only the distinct years reach the driver."""
-    year = F.year("SaleDate")
-    years = sorted(r[0] for r in sales.select(year.alias("y")).distinct().collect())
-    return [(y, sales.filter(year == y)) for y in years]
+    year present, numbered from ``first_id``. Only the distinct years reach the
+    driver."""
+    years = sorted(r[0] for r in sales.select(F.year("SaleDate")).distinct().collect())
+    start = lambda year: F.lit(f"{year:04}-01-01").cast("timestamp_ntz")
+    return [
+        (first_id + n, sales.filter((F.col("SaleDate") >= start(y)) & (F.col("SaleDate") < start(y + 1))))
+        for n, y in enumerate(years)
+    ]
+
+
+def apply_new_sales(sales: DataFrame, work_dir: str) -> DataFrame:
+    """Bring the cleaned table under ``work_dir`` up to date with ``sales``.
+
+    Sales whose id was in no earlier batch form new yearly batches, late sales
+    of years already applied included. A batch that a stop left unfinished
+    counts as not received.
+    """
+    spark = sales.sparkSession
+    base = work_dir.rstrip("/")
+    touched = BatchLog(spark, f"{base}/touched")
+    ids = [int(name.partition("=")[2]) for name in list_subfolders(spark, f"{base}/received")]
+    applied = [i for i in ids if is_complete(spark, touched.batch_path(i))]
+    if applied:
+        received = spark.read.parquet(*[f"{base}/received/batch={i}" for i in applied])
+        sales = sales.join(received.select("UniqueID"), "UniqueID", "left_anti").select(sales.columns)
+    batches = yearly_batches(sales, max(applied, default=-1) + 1)
+    return incremental_clean(batches, base) if batches else read_incremental(spark, base, clean(sales).schema)
 
 
 def incremental_clean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sales = _sales(spark, tables_dir)
-    work_dir = work_path(spark, "housing", "incremental", stream_tag(table_path(tables_dir, SALES)))
-    return incremental_clean(yearly_batches(sales), work_dir)
+    # The folder's name depends on the path alone: the table is kept as sales arrive.
+    name = hashlib.sha1(table_path(tables_dir, SALES).encode()).hexdigest()[:16]
+    return apply_new_sales(_sales(spark, tables_dir), work_path(spark, "housing", "incremental", name))
 
 
 def sales_by_owner_group(sales: DataFrame) -> DataFrame:

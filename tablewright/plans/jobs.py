@@ -31,12 +31,12 @@ from tablewright.operators.vocabulary import (
     Vocabulary,
     any_term_matches,
     load_vocabulary,
-    matched_positions,
+    matched_terms,
     term_pair_counts,
     term_stats,
 )
-from tablewright.session import work_path
-from tablewright.sources.sinks import is_complete, write_and_read, write_reports
+from tablewright.session import input_work_path, work_path
+from tablewright.sources.sinks import is_complete, run_folder, write_and_read, write_reports
 from tablewright.sources.tables import (
     load_postings_export,
     nan_as_null,
@@ -44,7 +44,7 @@ from tablewright.sources.tables import (
     read_table,
     table_path,
 )
-from tablewright.streaming.batchlog import BatchLog, file_stream, stream_tag
+from tablewright.streaming.batchlog import BatchLog, file_stream
 from tablewright.streaming.keyed import keep_per_key_stream, read_kept
 
 TERMS = "posting_terms"
@@ -138,7 +138,7 @@ def load_postings(raw: DataFrame, out_path: str) -> DataFrame:
 
 def load_postings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = spark.read.parquet(table_path(tables_dir, "job_postings"))
-    return load_postings(raw, work_path(spark, "jobs", "postings"))
+    return load_postings(raw, input_work_path(spark, ["jobs", "postings"], table_path(tables_dir, "job_postings")))
 
 
 LOAD_POSTINGS_SQL = """
@@ -195,19 +195,19 @@ def latest_postings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_postings(_postings(spark, tables_dir))
 
 
-def approx_distinct_listings(postings: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_listings(postings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Postings and an estimate of distinct listings per city.
 
-    HyperLogLog++ keeps a fixed-size sketch per city, so a city with very
-    many postings costs no more memory than another; the default relative
-    standard error is 1%.
+    A HyperLogLog sketch of at most 2**sketch_bits registers is kept per city,
+    so a city with very many postings costs no more memory than another; the
+    default relative standard error is below 1%, and small cities are exact.
     """
     return (
         postings.filter(F.col("city").isNotNull())
         .groupBy("city")
         .agg(
             F.count(F.lit(1)).alias("posting_count"),
-            F.approx_count_distinct("job_id", relative_error).alias("distinct_listings"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("job_id", sketch_bits)).alias("distinct_listings"),
         )
     )
 
@@ -278,11 +278,11 @@ def title_term_hits(postings: DataFrame, terms: Vocabulary) -> DataFrame:
     for facet in (TITLE_INCLUDE, TITLE_EXCLUDE):
         facet_list = terms.terms(facet)
         matched = postings.filter(F.col("job_title").isNotNull()).select(
-            matched_positions(F.col("job_title"), facet_list, REGEX).alias("__m")
+            matched_terms(F.col("job_title"), facet_list, REGEX).alias("__m")
         )
         per_term = (
-            matched.select(F.explode("__m").alias("__position"), F.size("__m").alias("__n"))
-            .groupBy("__position")
+            matched.select(F.explode("__m").alias("__term"), F.size("__m").alias("__n"))
+            .groupBy("__term")
             .agg(
                 F.count(F.lit(1)).alias("matching_rows"),
                 F.count_if(F.col("__n") == 1).alias("only_term_rows"),
@@ -290,7 +290,7 @@ def title_term_hits(postings: DataFrame, terms: Vocabulary) -> DataFrame:
         )
         vocabulary = terms.facet_table(facet)
         parts.append(
-            vocabulary.join(per_term, vocabulary["position"] == per_term["__position"], "left").select(
+            vocabulary.join(per_term, vocabulary["term"] == per_term["__term"], "left").select(
                 F.lit(facet).alias("facet"),
                 "term",
                 F.coalesce("matching_rows", F.lit(0)).cast("bigint").alias("matching_rows"),
@@ -535,13 +535,13 @@ SELECT a.term AS skill_a, b.term AS skill_b,
        (SELECT count(*) FROM final f
         WHERE regexp_matches(f.skills_required, '(?i)' || a.term)
           AND regexp_matches(f.skills_required, '(?i)' || b.term)) AS both_count
-FROM skills a JOIN skills b ON a.position < b.position
+FROM skills a JOIN skills b ON (a.position, a.term) < (b.position, b.term)
 """
 
 
 def skill_pairs(final: DataFrame, terms: Vocabulary) -> DataFrame:
     """How often each pair of skill terms is asked for together."""
-    pairs = term_pair_counts(final, "skills_required", terms.terms(SKILL), REGEX)
+    pairs = term_pair_counts(final, "skills_required", terms.facet_table(SKILL), terms.terms(SKILL), REGEX)
     return pairs.select(
         F.col("term_a").alias("skill_a"), F.col("term_b").alias("skill_b"), "both_count"
     )
@@ -723,28 +723,28 @@ def report_builders(postings: DataFrame, role_rows: DataFrame, terms: Vocabulary
     }
 
 
-def report_run(raw: DataFrame, terms: Vocabulary, out_dir: str, resume: bool = False) -> DataFrame:
+def report_run(raw: DataFrame, terms: Vocabulary, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Run the whole salary analysis from the raw export and write every
-    report to ``out_dir/<report>``; returns (report, row_count) counted from
+    report to ``out_dir/<run id>/<report>``; returns (report, row_count) counted from
     the written tables.
 
-    The export is loaded once into ``out_dir/_postings`` and the role
-    postings are written once to ``out_dir/_roles``, so the title filter
-    runs once rather than once per report. A rerun replaces every table;
-    with ``resume`` a stopped run keeps finished tables and writes the rest.
+    The export is loaded once into the run's folder ``_postings`` and the role
+    postings are written once to ``_roles``, so the title filter runs once
+    rather than once per report. To finish a stopped run, pass its ``run_id``;
+    without one, a new run writes every table.
     """
     spark = raw.sparkSession
-    base = out_dir.rstrip("/")
+    base = run_folder(out_dir, run_id)
     postings_path, roles_path = f"{base}/_postings", f"{base}/_roles"
-    if resume and is_complete(spark, postings_path):
+    if is_complete(spark, postings_path):
         postings = spark.read.parquet(postings_path)
     else:
         postings = load_postings(raw, postings_path)
-    if resume and is_complete(spark, roles_path):
+    if is_complete(spark, roles_path):
         role_rows = spark.read.parquet(roles_path)
     else:
         role_rows = write_and_read(roles(postings, terms), roles_path)
-    return write_reports(spark, report_builders(postings, role_rows, terms), base, resume=resume)
+    return write_reports(spark, report_builders(postings, role_rows, terms), base)
 
 
 def report_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -776,5 +776,5 @@ def stream_listings(postings_stream: DataFrame, work_dir: str, checkpoint: str)
 
 def stream_listings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "job_postings")
-    base = work_path(spark, "streams", "listings", stream_tag(path))
+    base = input_work_path(spark, ["streams", "listings"], path)
     return stream_listings(file_stream(spark, path), f"{base}/tables", f"{base}/checkpoint")

@@ -29,13 +29,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.vocabulary import Vocabulary, matched_positions
+from tablewright.operators.vocabulary import Vocabulary, matched_terms
 from tablewright.plans.jobs import SKILL, SPECIALIZATION, _postings, _terms, final_rows
 
 TARGET = "mean_salary"
 PREDICTION = "estimated_mean_salary"
-# Buckets for hashed title words; collisions only merge rare words.
-TITLE_FEATURES = 1024
+# Places for hashed title words, in a sparse vector.
+TITLE_FEATURES = 1 << 18
 # L2 penalty. With the Huber loss Spark weighs it against residuals in
 # salary units (tens of thousands), so it must be small: 0.01 already
 # flattens a model that 1e-5 fits well.
@@ -46,17 +46,14 @@ def model_features(final: DataFrame, terms: Vocabulary) -> DataFrame:
     """The final postings with the raw inputs of the model: matched skill
     and specialization terms as arrays of text, experience with missing
     values kept as NULL, and a missing-experience flag."""
-    skills = matched_positions(F.col("skills_required"), terms.terms(SKILL))
-    specs = matched_positions(F.col("job_specializations"), terms.terms(SPECIALIZATION))
-
-    def as_text(positions):
-        return F.transform(positions, lambda p: p.cast("string"))
+    skills = matched_terms(F.col("skills_required"), terms.terms(SKILL))
+    specs = matched_terms(F.col("job_specializations"), terms.terms(SPECIALIZATION))
 
     return final.select(
         "*",
         F.coalesce(F.lower(F.col("job_title")), F.lit("")).alias("title_text"),
-        as_text(skills).alias("skill_terms"),
-        as_text(specs).alias("specialization_terms"),
+        skills.alias("skill_terms"),
+        specs.alias("specialization_terms"),
         F.col("experience_required").isNull().cast("double").alias("experience_missing"),
         F.coalesce(F.col("region"), F.lit("(none)")).alias("region_key"),
         F.coalesce(F.col("province"), F.lit("(none)")).alias("province_key"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -29,10 +30,8 @@ def local_session(cores: int = 8, app_name: str = "tablewright") -> SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. A local-mode session that has
-    none gets a fresh folder of its own, since local mode runs on one machine;
-    a cluster session without the setting is an error, because a machine-local
-    folder would not survive the loss of an executor.
+    It is the cluster's ``spark.checkpoint.dir``, or else a folder under the
+    session's warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -43,16 +42,28 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise ValueError(
-        "spark.checkpoint.dir is not set; point it at a shared folder "
-        "(for example on HDFS or an object store) before running jobs that "
-        "write tables or checkpoints"
-    )
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path inside the shared folder, for tables a job writes."""
     return "/".join([shared_dir(spark), *[p.strip("/") for p in parts]])
+
+
+def input_tag(spark: SparkSession, *paths: str) -> str:
+    """A short name for the work folders of a job over these inputs, so jobs
+    over different inputs never share tables. A file that was replaced counts as
+    another input; a folder that receives files stays the same one."""
+    parts = []
+    for path in paths:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(hadoop_path)
+        parts.append(f"{path} {status.getLen()} {status.getModificationTime()}" if status.isFile() else path)
+    return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
+
+
+def input_work_path(spark: SparkSession, parts: Sequence[str], *inputs: str) -> str:
+    """Like :func:`work_path`, in a folder of its own for these inputs."""
+    return work_path(spark, *parts, input_tag(spark, *inputs))

@@ -12,6 +12,7 @@ table is Spark's overwrite of the folder the caller named for that table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,23 +80,26 @@ def row_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     return out
 
 
+def run_folder(out_dir: str, run_id: str | None = None) -> str:
+    """The folder of a run: of the one named, or of a new one."""
+    return f"{out_dir.rstrip('/')}/{run_id or uuid.uuid4().hex}"
+
+
 def write_reports(
     spark: SparkSession,
     reports: Mapping[str, Callable[[], DataFrame]],
-    out_dir: str,
-    resume: bool = False,
+    folder: str,
 ) -> DataFrame:
-    """Write every report to ``out_dir/<name>`` and return (report, row_count).
+    """Write every report to ``folder/<name>`` and return (report, row_count).
 
-    Each report is built only when it is about to be written. With
-    ``resume``, reports whose table is already complete are kept as they are,
-    so a run stopped part-way finishes the missing ones; otherwise every
-    table is replaced. The counts are read from the written tables.
+    ``folder`` belongs to one run (:func:`run_folder`). Reports whose table is
+    already complete there are kept, so a run stopped part-way finishes the
+    missing ones. Each report is built only when it is about to be written.
+    The counts are read from the written tables.
     """
-    base = out_dir.rstrip("/")
-    paths = {name: f"{base}/{name}" for name in reports}
+    paths = {name: f"{folder}/{name}" for name in reports}
     for name, build in reports.items():
-        if resume and is_complete(spark, paths[name]):
+        if is_complete(spark, paths[name]):
             continue
         write_table(build(), paths[name])
     return row_counts(spark, paths)

@@ -10,7 +10,6 @@ aggregate that combines on the map side.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,9 +112,3 @@ def run_to_end(
         .start()
     )
     query.awaitTermination()
-
-
-def stream_tag(*parts: str) -> str:
-    """A short stable name for a stream's working folders, derived from its
-    input locations, so streams over different inputs never share state."""
-    return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]

@@ -32,9 +32,9 @@ from tablewright.plans.epidemic import (
     country_rows,
     daily_country_totals,
 )
-from tablewright.session import work_path
+from tablewright.session import input_work_path
 from tablewright.sources.tables import read_table, table_path
-from tablewright.streaming.batchlog import BATCH_COLUMN, BatchLog, file_stream, run_to_end, stream_tag
+from tablewright.streaming.batchlog import BATCH_COLUMN, BatchLog, file_stream, run_to_end
 
 PAIRS_SCHEMA = T.StructType(
     [
@@ -172,7 +172,7 @@ def read_global_daily_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, name: str, *inputs: str) -> tuple[str, str]:
-    base = work_path(spark, "streams", name, stream_tag(*inputs))
+    base = input_work_path(spark, ["streams", name], *inputs)
     return f"{base}/tables", f"{base}/checkpoint"
 
 

@@ -96,14 +96,14 @@ def test_exploration_run_counts_and_resume(spark, tmp_path):
     builders = E.exploration_reports(deaths, vacc)
     # A stopped run: only the first three reports were written.
     for name in list(builders)[:3]:
-        write_table(builders[name](), os.path.join(out, name))
-    counts = dict(spark_rows(E.exploration_run(deaths, vacc, out, resume=True)))
+        write_table(builders[name](), os.path.join(out, "first", name))
+    counts = dict(spark_rows(E.exploration_run(deaths, vacc, out, run_id="first")))
     assert set(counts) == set(builders)
     for name, build in builders.items():
         assert counts[name] == build().count(), name
-    rerun = dict(spark_rows(E.exploration_run(deaths, vacc, out)))
+    rerun = dict(spark_rows(E.exploration_run(deaths, vacc, out, run_id="second")))
     assert rerun == counts
-    written = spark.read.parquet(os.path.join(out, "epi_vaccination_coverage"))
+    written = spark.read.parquet(os.path.join(out, "second", "epi_vaccination_coverage"))
     assert_same_rows(spark_rows(written), spark_rows(E.vaccination_coverage(deaths, vacc)))
 
 
@@ -111,14 +111,14 @@ def test_jobs_report_run_counts(spark, tmp_path):
     raw = _read(spark, "odd", "job_postings")
     terms = J.load_vocabulary(_read(spark, "odd", "posting_terms"))
     out = str(tmp_path / "jobs")
-    counts = dict(spark_rows(J.report_run(raw, terms, out)))
+    counts = dict(spark_rows(J.report_run(raw, terms, out, run_id="run")))
     postings = J.load_postings(raw, str(tmp_path / "check"))
     role_rows = J.roles(postings, terms)
     builders = J.report_builders(postings, role_rows, terms)
     assert set(counts) == set(builders)
     for name, build in builders.items():
         assert counts[name] == build().count(), name
-    assert dict(spark_rows(J.report_run(raw, terms, out, resume=True))) == counts
+    assert dict(spark_rows(J.report_run(raw, terms, out, run_id="run"))) == counts
 
 
 def test_vaccination_upsert_matches_and_reruns(spark, tmp_path):
