@@ -72,6 +72,7 @@ class _Blocks(HTMLParser):
         self._tags += 1
         if tag in BLOCKS:
             self._end_block()
+            self._close("head")
         elif tag == "br":
             self._text.append(" ")
         if tag in _VOID or tag == "p" or not (tag in BLOCKS or tag in ASIDE):
@@ -88,6 +89,9 @@ class _Blocks(HTMLParser):
         self._tags += 1
         if tag in BLOCKS:
             self._end_block()
+        self._close(tag)
+
+    def _close(self, tag: str) -> None:
         if any(name == tag for name, _, _ in self._open):
             name = ""
             while name != tag:
