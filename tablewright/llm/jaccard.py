@@ -1,23 +1,20 @@
 """Groups of documents whose word shingles overlap, by an exact similarity.
 
 Equal shingle sets are reduced to one representative each. Of every set, keys
-are kept that similar sets share: each hashes four of its minimum hashes. The
-join then runs over a matrix of groups and keys.
+are kept that similar sets share: each hashes four of its minimum hashes. Then
 
 1. Partition: a set joins the group of the set it shares most keys with, among
    the smallest ids of those keys. The link to that set is verified at once,
    which already connects families of near copies, however large.
-2. Union: a group's row of the matrix holds the keys of all its members.
-3. Bound: a set whose keys overlap a group's row in fewer than two places can
-   have no similar set there, and the group stays closed to it.
-4. Open: members of the remaining groups that share a key and aren't connected
-   yet are compared, first by their sketches, inside the join, and then by
-   their texts.
-
-Two sets with a similarity of 0.75 share fewer than two of the 64 keys, or
-have sketches too far apart, with a chance below one in a hundred million; more
-similar ones with a far smaller one. Every link that is reported has been
-verified on the texts.
+2. A matrix of groups and keys tells which groups a set must be held against:
+   those that have at least two of its keys, and members not yet connected to it.
+3. Bound: a group's union of shingles limits how much the set can share with any
+   member. Texts that have only a passage in common fail here, all at once.
+4. Open: only in groups that pass are the members' own shingles counted.
+
+Two sets with a similarity of 0.75 share fewer than two of the 64 keys with a
+chance below one in a hundred million, more similar ones with a far smaller one.
+Every link has been verified on the texts.
 """
 
 from __future__ import annotations
@@ -28,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import id_and_text, text_parts
@@ -40,10 +37,9 @@ from tablewright.sources.sinks import write_and_read
 _KEYS, _PER_KEY = 64, 4
 _HASHES = _KEYS * _PER_KEY
 _MIN_KEYS = 2
-#: Of the 256 two-bit parts of a sketch, sets with a similarity of 0.75 agree
-#: on 208 on average, and on fewer than 169 with a chance below 1e-9.
-_MIN_AGREEING = 169
 _KEPT_TEXTS = 64
+#: Sets that one task holds of a group, and against it, at a time.
+_PART = 1024
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -51,9 +47,8 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     return [np.unique(h) for h in window_hashes((words_of(t, fold_case=True) for t in texts), width)]
 
 
-def _sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (a row per set) and two-bit minimum hashes packed into integers, of
-    sets that are not empty."""
+def _keys(sets: list[np.ndarray]) -> np.ndarray:
+    """Keys of sets that are not empty, a row per set."""
     seeds = mixed(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64)).astype(np.uint32)
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     first = np.cumsum([0, *map(len, sets[:-1])])
@@ -63,18 +58,33 @@ def _sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.repeat(np.arange(1, _KEYS + 1, dtype=np.uint64)[:, None], len(sets), axis=1)
     for part in range(_PER_KEY):
         keys = mixed(keys + least[part::_PER_KEY])
-    bits = (mixed(least) & np.uint64(3)).reshape(_HASHES // 32, 32, -1) << np.arange(0, 64, 2, dtype=np.uint64)[:, None]
-    return keys.T.astype(np.int64), np.bitwise_or.reduce(bits, axis=1).T.astype(np.int64)
-
-
-def _agreeing(a: str, b: str) -> Column:
-    """On how many two-bit parts the sketches of two aliased tables agree."""
-    differing = F.lit(0)
-    for k in range(_HASHES // 32):
-        apart = F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))
-        either = apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        differing += F.bit_count(either)
-    return _HASHES - differing
+    return keys.T.astype(np.int64)
+
+
+def _links_to_group(members: pa.Table, asking: pa.Table, percent: int, width: int) -> pa.Table:
+    """(a, b) links from the asking sets to members of a group, one for each
+    component of members with a smaller number than the asking set's own."""
+    found: list[tuple[int, int]] = []
+    sets = shingle_sets(members["text"].to_pylist(), width) if len(asking) else []
+    if sets:
+        sizes = np.array([len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        ids, components = members["id"].to_numpy(), members["component"].to_numpy()
+        texts = shingle_sets(asking["text"].to_pylist(), width)
+        for own, name, component in zip(texts, asking["id"].to_pylist(), asking["component"].to_pylist()):
+            first = np.searchsorted(shingles, own)
+            count = np.searchsorted(shingles, own, side="right") - first
+            if np.count_nonzero(count) * (100 + percent) < percent * (len(own) + sizes.min()):
+                continue
+            hits = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(owner[hits], minlength=len(sets))
+            linked = common * (100 + percent) >= percent * (len(own) + sizes)
+            linked &= components < component
+            _, one_each = np.unique(components[linked], return_index=True)
+            found += [(name, int(other)) for other in ids[linked][one_each]]
+    return pa.table([[a for a, _ in found], [b for _, b in found]], schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -111,23 +121,22 @@ def similar_groups(
     document reaches over links, its own included. ``percent`` must be 75 or
     more, for which the keys are made. A text of fewer words has one shingle, a
     text without words, or null, has none and no links. Ids are integers; rows
-    that repeat an id with equal text stay.
+    that repeat an id stay.
     """
     if percent < 75:
         raise ValueError("similarities under 75% are not supported")
     spark = docs.sparkSession
     work = work_path(spark, "similar", uuid.uuid4().hex)
     rows = id_and_text(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
-    sketch_names = [f"s{k}" for k in range(_HASHES // 32)]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_parts(batches, 1 << 20):
             sets = shingle_sets(texts, width)
             counts = np.array([len(s) for s in sets])
             some = np.flatnonzero(counts)
-            keys, bits = np.zeros((len(sets), _KEYS), np.int64), np.zeros((len(sets), len(sketch_names)), np.int64)
+            keys = np.zeros((len(sets), _KEYS), np.int64)
             if len(some):
-                keys[some], bits[some] = _sketches([sets[k] for k in some])
+                keys[some] = _keys([sets[k] for k in some])
             digests = [int(mixed(s * np.uint64(0x9E3779B97F4A7C15)).sum() & np.uint64((1 << 63) - 1)) for s in sets]
             sums = [int(s.sum() >> np.uint64(1)) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -137,18 +146,16 @@ def similar_groups(
                     pa.array(sums, pa.int64()),
                     pa.array(digests, pa.int64()),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * _KEYS, pa.array(keys.ravel())),
-                    *map(pa.array, bits.T),
                 ],
-                ["id", "n", "set1", "set2", "keys", *sketch_names],
+                ["id", "n", "set1", "set2", "keys"],
             )
 
-    columns = ", ".join(f"{s} long" for s in sketch_names)
     sketched = write_and_read(
-        rows.mapInArrow(sketch, f"id long, n long, set1 long, set2 long, keys array<long>, {columns}"), f"{work}/sketches"
+        rows.mapInArrow(sketch, "id long, n long, set1 long, set2 long, keys array<long>"), f"{work}/sketches"
     )
     same = ["n", "set1", "set2"]
     firsts = sketched.filter("n > 0").groupBy(same).agg(F.min("id").alias("first"))
-    sets = sketched.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sets = sketched.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").select("id", "keys")
 
     # Keys that two sets share, with the smallest id among those that have them.
     keyed = sets.select("id", F.explode("keys").alias("key"))
@@ -168,23 +175,30 @@ def similar_groups(
         .select(F.col("node").alias("id"), "component", F.coalesce("b", "node").alias("group"))
     )
     members = write_and_read(members.select("id", "key").join(grouped, "id"), f"{work}/grouped")
-    mixed_keys = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    undecided = members.join(mixed_keys.select("key"), "key", "left_semi")
+    split = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    undecided = members.join(split.select("key"), "key", "left_semi")
     matrix = undecided.select("group", "key").distinct()
-    bounded = (
-        undecided.select("id", "key").join(matrix, "key").groupBy("id", "group").count().filter(f"count >= {_MIN_KEYS}")
-    )
-    described = sets.select("id", *sketch_names)
-    a = undecided.join(described, "id").alias("a")
-    b = undecided.join(described, "id").alias("b")
-    near = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.component") < F.col("b.component"))
-        & (_agreeing("a", "b") >= _MIN_AGREEING)
+    near = undecided.select("id", "component", "key").join(matrix, "key").groupBy("id", "component", "group").count()
+    near = near.filter(F.col("count") >= _MIN_KEYS).drop("count")
+    held = undecided.select("id", "component", "group").distinct()
+    sizes = held.groupBy("group").agg(F.count("*").alias("held"), F.min("component").alias("least"))
+    asking = write_and_read(near.join(sizes, "group").filter("component > least"), f"{work}/asking")
+    sizes = asking.groupBy("group", "held").agg(F.count("*").alias("asking"))
+
+    # A large group meets those that ask in parts of bounded size.
+    own = lambda count: F.pmod(F.xxhash64("id"), F.ceil(F.col(count) / _PART)).alias(count)
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _PART) - 1)).alias(count)
+    held = held.join(sizes, "group").select("id", "component", "group", own("held"), "asking")
+    held = held.select("id", "component", "group", "held", every("asking"))
+    asking = asking.join(sizes.select("group", "asking"), "group").select("id", "component", "group", "held", own("asking"))
+    asking = asking.select("id", "component", "group", every("held"), "asking")
+    parts = ["group", "held", "asking"]
+    more_links = (
+        held.join(rows, "id")
+        .groupBy(parts)
+        .cogroup(asking.join(rows.toDF("id", "text"), "id").toDF(*asking.columns, "text").groupBy(parts))
+        .applyInArrow(lambda members, asking: _links_to_group(members, asking, percent, width), "a long, b long")
     )
-    opened = a.join(b, near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("b.group").alias("group"))
-    opened = opened.distinct().join(bounded.select(F.col("id").alias("a"), "group"), ["a", "group"], "left_semi")
-    more_links = _verified(opened.select("a", "b"), rows, percent, width)
     links = write_and_read(first_links.unionByName(more_links), f"{work}/links")
     components = _components(nodes, links)
 
