@@ -1018,7 +1018,7 @@ def case_forecast(
     the ``window_days`` before. The recent rate is the level (0 if negative
     from revisions). The growth per window is the ratio of the two rates after
     adding their mean to both, which draws it towards 1, the more the less the
-    rates tell; it is 1 if both are 0. Day h ahead is level * growth^(h/window_days).
+    rates tell; it is 1 if one is unknown or both are 0. Day h ahead is level * growth^(h/window_days).
 
     Columns: iso_code, location, last_reported_date, forecast_date,
     horizon_day, daily_level, weekly_growth, predicted_new_cases.
@@ -1038,9 +1038,10 @@ def case_forecast(
     prior_days = F.coalesce(F.datediff("recent_from", "prior_from"), full)
     recent_rate = F.col("recent") / recent_days
     prior_rate = F.col("prior") / prior_days
+    known = recent_rate.isNotNull() & prior_rate.isNotNull()
     recent_rate, prior_rate = (F.greatest(F.coalesce(r, F.lit(0.0)), F.lit(0.0)) for r in (recent_rate, prior_rate))
     mean = (recent_rate + prior_rate) / 2
-    growth = F.when(mean > 0, (recent_rate + mean) / (prior_rate + mean)).otherwise(1.0)
+    growth = F.when(known & (mean > 0), (recent_rate + mean) / (prior_rate + mean)).otherwise(1.0)
     fitted = sums.select(
         "iso_code", "location", "last_reported_date",
         recent_rate.alias("daily_level"), growth.alias("weekly_growth"),

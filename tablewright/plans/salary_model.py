@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     CountVectorizer,
-    HashingTF,
     Imputer,
     OneHotEncoder,
     RegexTokenizer,
@@ -34,8 +33,6 @@ from tablewright.plans.jobs import SKILL, SPECIALIZATION, _postings, _terms, fin
 
 TARGET = "mean_salary"
 PREDICTION = "estimated_mean_salary"
-# Places for hashed title words, in a sparse vector.
-TITLE_FEATURES = 1 << 18
 # L2 penalty. With the Huber loss Spark weighs it against residuals in
 # salary units (tens of thousands), so it must be small: 0.01 already
 # flattens a model that 1e-5 fits well.
@@ -65,7 +62,7 @@ def salary_pipeline(reg_param: float = REG_PARAM) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="title_text", outputCol="title_words", pattern=r"[^\p{L}\p{N}]+"),
-            HashingTF(inputCol="title_words", outputCol="title_vec", numFeatures=TITLE_FEATURES, binary=True),
+            CountVectorizer(inputCol="title_words", outputCol="title_vec", binary=True, minDF=1.0),
             CountVectorizer(inputCol="skill_terms", outputCol="skill_vec", binary=True, minDF=1.0),
             CountVectorizer(inputCol="specialization_terms", outputCol="spec_vec", binary=True, minDF=1.0),
             Imputer(inputCols=["experience_required"], outputCols=["experience_filled"], strategy="median"),

@@ -17,7 +17,7 @@ from tablewright.plans import salary_model as M
 from tablewright.sources.tables import table_path
 
 
-def _brute_force_forecast(latest: pd.DataFrame, horizon=14, window=7, cap=2.0) -> dict:
+def _brute_force_forecast(latest: pd.DataFrame, horizon=14, window=7) -> dict:
     out = {}
     rows = latest[latest["continent"].fillna("").str.strip() != ""]
     rows = rows[rows["new_cases"].notna()]
@@ -35,8 +35,9 @@ def _brute_force_forecast(latest: pd.DataFrame, horizon=14, window=7, cap=2.0) -
         recent = recent_vals.sum() / recent_days if len(recent_vals) else None
         prior = prior_vals.sum() / prior_days if len(prior_vals) else None
         growth = 1.0
-        if recent is not None and prior is not None and recent > 0 and prior > 0:
-            growth = min(max(recent / prior, 1 / cap), cap)
+        if recent is not None and prior is not None and max(recent, prior) > 0:
+            mean = (max(recent, 0) + max(prior, 0)) / 2
+            growth = (max(recent, 0) + mean) / (max(prior, 0) + mean)
         level = max(recent or 0.0, 0.0)
         for h in range(1, horizon + 1):
             out[(iso, loc, last + dt.timedelta(days=h))] = level * growth ** (h / window)
