@@ -104,15 +104,18 @@ def pack(
             )
             before = int(ends[-1]) if len(ends) else before
 
-    tokenized = rows.mapInArrow(tokenize, f"id {kind}, place long, n long, tokens binary")
+    # A range sort reads its input twice, first for a sample of the keys.
+    folder = work_path(docs.sparkSession, "packing", uuid.uuid4().hex)
+    tokenized = write_and_read(
+        rows.mapInArrow(tokenize, f"id {kind}, place long, n long, tokens binary"), f"{folder}/tokenized"
+    )
     ordered = (
         tokenized.repartitionByRange("place", "id")
         .sortWithinPartitions("place", "id")
         .select(F.spark_partition_id().alias("part"), "id", "n", "tokens")
         .mapInArrow(count_before, f"part int, id {kind}, n long, tokens binary, before long")
     )
-    spark = docs.sparkSession
-    placed = write_and_read(ordered, work_path(spark, "packing", uuid.uuid4().hex))
+    placed = write_and_read(ordered, f"{folder}/placed")
     totals = placed.groupBy("part").agg(F.sum("n").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, however many documents there are.
