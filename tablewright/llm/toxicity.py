@@ -28,6 +28,8 @@ from tablewright.llm.batches import id_and_text, text_parts
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BLOCK = 64
+# More than single precision can lose in a cosine.
+_ROUNDING = np.float32(1e-5)
 
 
 def word_counts(text: str | None) -> Counter[str]:
@@ -36,8 +38,9 @@ def word_counts(text: str | None) -> Counter[str]:
 
 @dataclass
 class ToxicityModel:
-    """Word numbers and weights, example vectors, and the toxic share of the
-    examples that have none of the words. Number 0 is the term of every text."""
+    """Word numbers and weights, the weights of the examples by block, word and
+    place in the block, and the toxic share of the examples that have none of
+    the words. Number 0 is the term of every text."""
 
     idf: dict[str, float]
     words: dict[str, int]
@@ -45,7 +48,7 @@ class ToxicityModel:
     ids: list
     toxic: np.ndarray
     importance: np.ndarray
-    index: list[tuple[np.ndarray, np.ndarray]]
+    index: np.ndarray
     block_max: np.ndarray
     plain_share: float
     plain_importance: float
@@ -59,22 +62,24 @@ class ToxicityModel:
         return numbers[order], weights[order] / np.linalg.norm(weights)
 
     def nearest(self, words: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples; ties go to the
-        earlier example."""
-        bounds = weights @ self.block_max[words]
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) == count and bounds[block] < cosines[-1]):
-                break
-            scores = np.zeros(_BLOCK)
-            for word, weight in zip(words, weights):
-                examples, values = self.index[word]
-                a, b = np.searchsorted(examples, (block * _BLOCK, (block + 1) * _BLOCK))
-                scores[examples[a:b] - block * _BLOCK] += weight * values[a:b]
-            hits = np.flatnonzero(scores > 0)
-            found, cosines = np.append(found, hits + block * _BLOCK), np.append(cosines, scores[hits])
+        """Positions and cosines of the nearest examples. Cosines have six
+        decimals, and ties go to the earlier example."""
+        weights = weights.astype(np.float32)
+        bounds = weights @ self.block_max[words] + _ROUNDING
+        order = np.argsort(-bounds, kind="stable")
+        found, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
+        opened, step = 0, 2
+        while opened < len(order) and (len(cosines) < count or bounds[order[opened]] >= cosines[-1]):
+            blocks = order[opened : opened + step]
+            if len(cosines) == count:
+                blocks = blocks[bounds[blocks] >= cosines[-1]]
+            scores = np.round(weights @ self.index[blocks[:, None], words], 6)
+            block, place = np.nonzero(scores > (cosines[-1] - _ROUNDING if len(cosines) == count else 0))
+            found = np.append(found, blocks[block] * _BLOCK + place)
+            cosines = np.append(cosines, scores[block, place])
             best = np.lexsort((found, -cosines))[:count]
             found, cosines = found[best], cosines[best]
+            opened, step = opened + step, 2 * step
         return found, cosines
 
 
@@ -154,9 +159,8 @@ def _index(vectors: pd.DataFrame, idf: dict[str, float], totals: dict[int, int],
     position, word = np.append(each, position), np.append(np.zeros_like(each), word)
     weight = np.append(np.full(len(each), common), weight)
     weight /= np.sqrt(np.bincount(position, weight**2, len(examples)))[position]
-    block_max = np.zeros((len(words) + 1, len(examples) // _BLOCK + 1))
-    np.maximum.at(block_max, (word, position // _BLOCK), weight)
-    index = [(position[word == k], weight[word == k]) for k in range(len(words) + 1)]
+    index = np.zeros((len(examples) // _BLOCK + 1, len(words) + 1, _BLOCK), np.float32)
+    index[position // _BLOCK, word, position % _BLOCK] = weight
     toxic = examples["toxic"].to_numpy(float)
     plain = {label: importance[label] * (size[label] - np.count_nonzero(toxic == label)) for label in (0, 1)}
     return ToxicityModel(
@@ -167,7 +171,7 @@ def _index(vectors: pd.DataFrame, idf: dict[str, float], totals: dict[int, int],
         toxic,
         np.where(toxic == 1, importance[1], importance[0]),
         index,
-        block_max,
+        index.max(axis=2).T.copy(),
         plain[1] / max(1, plain[0] + plain[1]),
         importance[0] or 1.0,
     )

@@ -183,10 +183,7 @@ def test_toxicity_by_nearest_examples(spark):
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(_docs(spark, texts), model).collect()}
     assert scores[0] > 0.9 and all(s < 0.1 for n, s in scores.items() if n) and len(scores) == len(texts)
     vector = model.vector(toxicity.word_counts(texts[0]))
-    dense = np.zeros(len(model.ids))
-    for word, weight in zip(*vector):
-        examples, weights = model.index[word]
-        dense[examples] += weight * weights
-    assert model.nearest(*vector, 9)[1] == pytest.approx(np.sort(dense)[::-1][:9])
+    dense = sum(weight * model.index[:, word].ravel() for word, weight in zip(*vector))
+    assert model.nearest(*vector, 9)[1] == pytest.approx(np.sort(dense)[::-1][:9], abs=2e-6)
     empty = toxicity.train(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     assert {r["score"] for r in toxicity.score(_docs(spark, texts), empty).collect()} == {0.0}
