@@ -2,17 +2,21 @@
 
 Parser events give a page's blocks of text. Prose has much text per tag and
 menus have little, so each block's ratio of text to tags is smoothed over its
-neighbours with a Gaussian, and the ratios are split into two clusters. The
-blocks of the upper cluster show where the article is: in the innermost element
-that holds most of their text. Every block of that element belongs to it, short
-ones too, except for parts marked as something else.
+neighbours with a Gaussian, and the logarithms of the ratios are split into two
+clusters. The blocks of the upper cluster show where the article is: in the
+innermost element around all of them and the page's title, or the ``article`` or
+``main`` around that. Every block of that element belongs to it, short ones too,
+except for parts marked as something else. Only where no ``article`` or ``main``
+bounds the text, blocks of nothing but links are taken for menus if they are
+outside the element that holds most of the prose.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -48,25 +52,30 @@ class Block:
     text: str
     tags: int
     elements: tuple[int, ...]
+    only_links: bool
 
 
 class _Blocks(HTMLParser):
     """Collects a page's blocks, each with its number of tags and the elements
-    around it."""
+    around it. ``names`` has the tag of every element by its number."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.names = [""]
         self._open: list[tuple[str, int, bool]] = []
-        self._count = self._tags = self._hidden = 0
+        self._tags = self._hidden = 0
+        self._in_link = False
+        self._only_links = True
         self._text: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append(Block(text, self._tags, tuple(n for _, n, _ in self._open)))
+            self.blocks.append(Block(text, self._tags, tuple(n for _, n, _ in self._open), self._only_links))
             self._tags = 0
         self._text.clear()
+        self._only_links = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
@@ -75,20 +84,24 @@ class _Blocks(HTMLParser):
             self._close("head")
         elif tag == "br":
             self._text.append(" ")
+        elif tag == "a":
+            self._in_link = any(key == "href" for key, _ in attrs)
         if tag in _VOID or tag == "p" or not (tag in BLOCKS or tag in ASIDE):
             return
         names = {w.lower() for key, value in attrs if key in ("class", "id", "role") for w in _NAMES.findall(value or "")}
         in_article = any(name in ("article", "main") for name, _, _ in self._open)
         apart = tag in ASIDE or (tag == "header" and not in_article)
         apart = apart or (tag not in ("body", "article", "main", "header") and not names.isdisjoint(MARKS))
-        self._count += 1
-        self._open.append((tag, self._count, apart))
+        self._open.append((tag, len(self.names), apart))
+        self.names.append(tag)
         self._hidden += apart
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
         if tag in BLOCKS:
             self._end_block()
+        elif tag == "a":
+            self._in_link = False
         self._close(tag)
 
     def _close(self, tag: str) -> None:
@@ -101,6 +114,7 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._text.append(data)
+            self._only_links &= self._in_link or not any(map(str.isalnum, data))
 
     def close(self) -> None:
         super().close()
@@ -108,8 +122,9 @@ class _Blocks(HTMLParser):
 
 
 def _dense(blocks: list[Block]) -> np.ndarray:
-    """Which blocks are in the upper of two clusters of smoothed ratios."""
-    ratio = np.array([len(b.text) / max(1, b.tags) for b in blocks])
+    """Which blocks are prose: in the upper of two clusters of smoothed ratios,
+    and not only for their neighbours' sake."""
+    ratio = np.log([len(b.text) / max(1, b.tags) for b in blocks])
     weights = np.convolve(np.ones(len(ratio)), _KERNEL)[3:-3]
     smooth = np.convolve(ratio, _KERNEL)[3:-3] / weights
     low, high = smooth.min(), smooth.max()
@@ -120,7 +135,35 @@ def _dense(blocks: list[Block]) -> np.ndarray:
             break
         upper = now
         low, high = smooth[~upper].mean(), smooth[upper].mean()
-    return upper
+    own = upper & (ratio >= (low + high) / 2)
+    return own if own.any() else upper
+
+
+def _around(paths: Iterable[tuple[int, ...]]) -> tuple[int, ...]:
+    """The elements that all paths have in common, from the outermost."""
+    return tuple(os.path.commonprefix(list(paths)))
+
+
+def _article(blocks: list[Block], names: list[str], most: float) -> list[Block]:
+    """The blocks of the article among all blocks of a page."""
+    prose = [b for b, dense in zip(blocks, _dense(blocks)) if dense]
+    region = _around(b.elements for b in prose)
+    bounds = [k for k, element in enumerate(region) if names[element] in ("article", "main")]
+    region = region[: bounds[0] + 1] if bounds else region
+    inside = lambda b: b.elements[: len(region)] == region
+    titles = [b for b in blocks if any(names[element] == "h1" for element in b.elements)]
+    if titles and not any(map(inside, titles)):
+        region = _around([region, *(b.elements[:-1] for b in titles)])
+    kept = [b for b in blocks if inside(b)]
+    if any(names[element] in ("article", "main") for element in region):
+        return kept
+    size: Counter[int] = Counter()
+    for block in prose:
+        size.update(dict.fromkeys((0, *block.elements), len(block.text)))
+    # Elements are numbered in page order, so an inner one has a larger number.
+    core = max(element for element, chars in size.items() if chars >= most * size[0])
+    bounded = lambda b: any(names[element] in ("article", "main", "h1") for element in b.elements)
+    return [b for b in kept if not b.only_links or core in (0, *b.elements) or bounded(b)]
 
 
 def extract(html: str | None, most: float = 0.7) -> str:
@@ -128,16 +171,7 @@ def extract(html: str | None, most: float = 0.7) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = parser.blocks
-    if not blocks:
-        return ""
-    size: Counter[int] = Counter()
-    for block, dense in zip(blocks, _dense(blocks)):
-        if dense:
-            size.update(dict.fromkeys((0, *block.elements), len(block.text)))
-    # Elements are numbered in page order, so an inner one has a larger number.
-    region = max(element for element, chars in size.items() if chars >= most * size[0])
-    return "\n".join(b.text for b in blocks if region in (0, *b.elements))
+    return "\n".join(b.text for b in _article(parser.blocks, parser.names, most)) if parser.blocks else ""
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -172,6 +172,24 @@ def test_main_text(spark):
     assert dict(main_text.extract_main_text(pages).collect()) == {0: article, 1: "", 2: "", 3: "", 4: "plain < text"}
 
 
+LONG = "A sentence of ordinary prose that goes on for a while, as articles do. " * 6
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<article><h1>Title</h1><div class=body><p>{LONG}<p>{LONG}</div><p>End.</p></article>",
+        f"<h1>Title</h1><article><p>{LONG}<p>{LONG}<p>End.</article>",
+        f"<div><h1>Title</h1><section><p>{LONG * 9}<p>{LONG * 9}</section><section><p>{LONG}</section><p>End.</div>",
+        f"<div><h1>Title</h1><p>{LONG}<blockquote>{LONG * 20}</blockquote><p>{LONG}<ul><li>One</ul><p>End.</div>",
+    ],
+)
+def test_main_text_has_the_whole_article(body):
+    menu = "<div><ul><li><a href=/>Home</a><li><a href=/about>About</a><li><a href=/all>All</a></ul></div>"
+    expected = [" ".join(t.split()) for t in re.split("<[^>]*>", body) if t.strip()]
+    assert main_text.extract(f"<body>{menu}{body}{menu}").split("\n") == expected
+
+
 def test_toxicity_by_nearest_examples(spark):
     rng = random.Random(6)
     plain, bad = [f"w{c}" for c in "abcdefghijklmnop"], ["grubbish", "nastyword", "foulness"]
