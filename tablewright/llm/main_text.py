@@ -6,7 +6,14 @@ neighbours with a Gaussian, and the logarithms of the ratios are split into two
 clusters. The blocks of the upper cluster show where the article is: in the
 innermost element around all of them and the page's title, or the ``article`` or
 ``main`` around that. Every block of that element belongs to it, short ones too,
-except for parts marked as something else. Only where no ``article`` or ``main``
+except for parts marked as something else.
+
+A mark, such as ``sidebar`` in a class, is evidence only. It doesn't hide an
+element around the title, around all ``article`` and ``main`` elements or around
+most of the prose, and a word that would hide most of a page's prose in several
+elements says nothing on that page.
+
+Only where no ``article`` or ``main``
 bounds the text, blocks of nothing but links are taken for menus if they are
 outside the element that holds most of the prose.
 """
@@ -19,6 +26,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +50,14 @@ MARKS = frozenset(
     "contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices popup promo "
     "promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Marks of parts that can well have more prose than the article.
+DISCUSSION = frozenset("comment comments disqus replies".split())
+#: Words after one of these in a class say what the page has, not what the element is.
+MODIFIERS = frozenset("has hide no show with without".split())
+#: Before ``header``, these name a part of the text.
+PARTS = frozenset("article chapter content entry post section story".split())
+#: Elements that no class, id or role hides.
+UNMARKED = frozenset("body article main header p h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
@@ -55,14 +71,27 @@ class Block:
     only_links: bool
 
 
+def _marks(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """Words in MARKS among an element's classes, id and role."""
+    found: set[str] = set()
+    for key, value in attrs:
+        if key in ("class", "id", "role"):
+            for name in (value or "").split():
+                words = list(takewhile(lambda w: w not in MODIFIERS, map(str.lower, _NAMES.findall(name))))
+                found.update(w for k, w in enumerate(words) if w != "header" or PARTS.isdisjoint(words[:k]))
+    return MARKS & found
+
+
 class _Blocks(HTMLParser):
     """Collects a page's blocks, each with its number of tags and the elements
-    around it. ``names`` has the tag of every element by its number."""
+    around it. ``names`` has the tag of every element by its number, and
+    ``marks`` the marks of those that have any."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.names = [""]
+        self.marks: dict[int, frozenset[str]] = {}
         self._open: list[tuple[str, int, bool]] = []
         self._tags = self._hidden = 0
         self._in_link = False
@@ -88,10 +117,11 @@ class _Blocks(HTMLParser):
             self._in_link = any(key == "href" for key, _ in attrs)
         if tag in _VOID or tag == "p" or not (tag in BLOCKS or tag in ASIDE):
             return
-        names = {w.lower() for key, value in attrs if key in ("class", "id", "role") for w in _NAMES.findall(value or "")}
         in_article = any(name in ("article", "main") for name, _, _ in self._open)
         apart = tag in ASIDE or (tag == "header" and not in_article)
-        apart = apart or (tag not in ("body", "article", "main", "header") and not names.isdisjoint(MARKS))
+        marks = frozenset() if tag in UNMARKED else _marks(attrs) - ({"header"} if in_article else set())
+        if marks:
+            self.marks[len(self.names)] = marks
         self._open.append((tag, len(self.names), apart))
         self.names.append(tag)
         self._hidden += apart
@@ -123,7 +153,7 @@ class _Blocks(HTMLParser):
 
 def _dense(blocks: list[Block]) -> np.ndarray:
     """Which blocks are prose: in the upper of two clusters of smoothed ratios,
-    and not only for their neighbours' sake."""
+    and not only for their neighbours' sake, or dense enough on their own."""
     ratio = np.log([len(b.text) / max(1, b.tags) for b in blocks])
     weights = np.convolve(np.ones(len(ratio)), _KERNEL)[3:-3]
     smooth = np.convolve(ratio, _KERNEL)[3:-3] / weights
@@ -135,10 +165,45 @@ def _dense(blocks: list[Block]) -> np.ndarray:
             break
         upper = now
         low, high = smooth[~upper].mean(), smooth[upper].mean()
-    own = upper & (ratio >= (low + high) / 2)
+    own = upper & (ratio >= (low + high) / 2) | (ratio >= high)
     return own if own.any() else upper
 
 
+def _unmarked(page: _Blocks) -> list[Block]:
+    """The blocks outside marked elements, as far as the marks can be right."""
+    if not page.marks:
+        return page.blocks
+    marks = page.marks
+    prose = [b for b, dense in zip(page.blocks, _dense(page.blocks)) if dense]
+    total = sum(len(b.text) for b in prose)
+    too_much = lambda words, chars: chars > total * (0.5 if DISCUSSION.isdisjoint(words) else 0.9)
+
+    held: Counter[int] = Counter()
+    for block in prose:
+        held.update(dict.fromkeys(marks.keys() & set(block.elements), len(block.text)))
+    shown = {element for element, chars in held.items() if too_much(marks[element], chars)}
+    articles = []
+    for block in page.blocks:
+        for k, element in enumerate(block.elements):
+            around = block.elements[:k]
+            if page.names[element] == "h1":
+                shown.update(around)
+            elif page.names[element] in ("article", "main"):
+                # Comments and teasers of other pages are often articles too.
+                if all(marks[e].isdisjoint(DISCUSSION | {"related"}) for e in around if e in marks):
+                    articles.append(around)
+                break
+    shown.update(_around(articles))
+
+    hidden: Counter[str] = Counter()
+    for block in prose:
+        words = frozenset().union(*(marks[e] for e in block.elements if e in marks and e not in shown))
+        hidden.update(dict.fromkeys(words, len(block.text)))
+    void = {word for word, chars in hidden.items() if too_much({word}, chars)}
+    hiding = {element for element, words in marks.items() if element not in shown and words - void}
+    return [b for b in page.blocks if hiding.isdisjoint(b.elements)]
+
+
 def _around(paths: Iterable[tuple[int, ...]]) -> tuple[int, ...]:
     """The elements that all paths have in common, from the outermost."""
     return tuple(os.path.commonprefix(list(paths)))
@@ -171,7 +236,8 @@ def extract(html: str | None, most: float = 0.7) -> str:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    return "\n".join(b.text for b in _article(parser.blocks, parser.names, most)) if parser.blocks else ""
+    blocks = _unmarked(parser) if parser.blocks else []
+    return "\n".join(b.text for b in _article(blocks, parser.names, most)) if blocks else ""
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
@@ -179,7 +245,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
 
     White space inside a block becomes one space, and blocks are joined by one
     line break in page order. A null or empty page, and one without text
-    outside menus and the like, gives an empty text. Broken markup is read as
+    outside elements such as ``nav``, gives an empty text. Broken markup is read as
     far as it goes. Repeated rows stay.
     """
 

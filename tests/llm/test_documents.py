@@ -190,6 +190,22 @@ def test_main_text_has_the_whole_article(body):
     assert main_text.extract(f"<body>{menu}{body}{menu}").split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div class='layout has-sidebar'><p>{LONG}<p>{LONG}</div>",
+        f"<div class=sidebar-right><main><h1>Title</h1><p>{LONG}</main></div>",
+        f"<div class=page-header><h1>Title</h1></div><div><p>{LONG}<h2 class=section-header>Part</h2><p>{LONG}</div>",
+        "<div>" + f"<div class=elementor-widget><p>{LONG}</div>" * 5 + "</div>",
+        f"<div><div class=section-header><h2>Part</h2></div><p>{LONG}<p>{LONG}</div>",
+    ],
+)
+def test_main_text_is_not_hidden_by_a_word_in_a_class(body):
+    rest = "<div class=sidebar><p>Other pages to read</div><div class=comments>" + f"<article class=comment>{LONG[:99]}</article>" * 4 + "</div>"
+    expected = [" ".join(t.split()) for t in re.split("<[^>]*>", body) if t.strip()]
+    assert main_text.extract(f"<body>{body}{rest}").split("\n") == expected
+
+
 def test_toxicity_by_nearest_examples(spark):
     rng = random.Random(6)
     plain, bad = [f"w{c}" for c in "abcdefghijklmnop"], ["grubbish", "nastyword", "foulness"]
