@@ -5,12 +5,16 @@ a secret's name, an access key with its prefix, and a long lower-case hex
 string. Further strings are found by how random they look. A string's encoding
 is inferred from its characters; then
 
-* a chi-squared statistic against a uniform alphabet is compared with what
-  ordinary text of that length would give, whose letters are unevenly used;
-* a runs test and a lag-one serial correlation rule out ordered strings such
+* if it mixes letter cases, digits or signs, its likelihood as ordinary text is
+  held against that as random characters of its encoding. Text uses its letters
+  unevenly and seldom changes between cases, digits and signs;
+* if it has only one kind of character, a chi-squared statistic against a uniform
+  alphabet is compared with what ordinary text of that length would give;
+* the same statistic rules out strings that repeat few characters, and a runs test and a lag-one serial correlation rule out ordered strings such
   as alphabets and counters, which use their characters evenly but not freely.
 
-A document's strings are tested together: the Benjamini-Hochberg procedure,
+A document's strings are tested together, except for those more likely to be
+text than random, so that words and paths don't make the test stricter: the Benjamini-Hochberg procedure,
 with p-values weighted by length, bounds the share of false finds. Long
 strings, in which chance hardly looks like order, get the larger weights.
 
@@ -19,6 +23,8 @@ Everything runs inside one projection: rows are neither moved nor grouped.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +44,21 @@ ENCODINGS = (
     ("digits", r"^[0-9]+$", "0123456789", 0.15),
     ("hex", r"^[0-9a-fA-F]+$", "0123456789abcdef", 0.11),
     ("lower", r"^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", 0.07),
-    ("base32", r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.07),
+    ("base32", r"^[A-Z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567", 0.07),
+    ("base36", r"^([0-9a-z]+|[0-9A-Z]+)$", "abcdefghijklmnopqrstuvwxyz0123456789", 0.06),
     ("base64", r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.055),
 )
 
+_SIGNS = "+/-_"
+_CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789" + _SIGNS
+#: Per cent of a to z among the letters of ordinary text.
+_LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.07)
+#: Per cent of lower case, upper case, digits and signs after each of these, and
+#: at the start, in words, names, numbers and paths.
+_NEXT = (86, 4, 2, 8, 45, 45, 3, 7, 3, 2, 75, 20, 55, 17, 18, 10, 55, 20, 15, 10)
+
+_ONE_CASE = r"^([0-9a-fA-F]+|[0-9A-Z]+)$"
+
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -72,9 +89,26 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
 
 
+def _text_log_likelihood(value: Column) -> Column:
+    """Logarithm of the chance that ordinary text has these characters."""
+    share = [p / sum(_LETTERS) for p in _LETTERS]
+    own = F.array(*[F.lit(math.log(p)) for p in [*share, *share, *[0.1] * 10, *[0.25] * 4]])
+    kinds = F.array(*[F.lit(k) for k, n in enumerate((26, 26, 10, len(_SIGNS))) for _ in range(n)])
+    change = F.array(*[F.lit(math.log(p / 100)) for p in _NEXT])
+    at = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_CHARACTERS), c) - 1)
+    start = F.struct(F.lit(4).alias("kind"), F.lit(0.0).alias("sum"))
+
+    def step(done: Column, a: Column) -> Column:
+        kind = F.get(kinds, a)
+        chance = F.get(own, a) + F.get(change, done["kind"] * 4 + kind)
+        return F.struct(kind.alias("kind"), (done["sum"] + chance).alias("sum"))
+
+    return F.aggregate(at, start, step, lambda done: done["sum"])
+
+
 def _measured(span: Column) -> Column:
-    """Add the string's alphabet positions, alphabet size and text's chance of
-    equal characters."""
+    """Add the string's alphabet positions, alphabet size, text's chance of equal
+    characters and the logarithm of its likelihood as text."""
     value = span["value"]
 
     def of_encoding(pick) -> Column:
@@ -84,24 +118,31 @@ def _measured(span: Column) -> Column:
             chosen = chosen.when(value.rlike(rule[1]), pick(rule))
         return chosen.otherwise(pick(last))
 
-    plain = F.when(value.rlike(ENCODINGS[1][1]), F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
+    plain = F.when(value.rlike(_ONE_CASE), F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
     alphabet = of_encoding(lambda e: F.lit(e[2]))
     return F.struct(
         span.alias("span"),
         F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c).cast("double")).alias("at"),
         of_encoding(lambda e: F.lit(float(len(e[2])))).alias("letters"),
         of_encoding(lambda e: F.lit(e[3])).alias("repeat"),
+        _text_log_likelihood(value).alias("as_text"),
+        value.rlike(r"^([a-z]+|[A-Z]+|[0-9]+)$").alias("one_kind"),
     )
 
 
 def _tested(m: Column) -> Column:
-    """The p-value of the string under ordinary text, 1 if it is ordered."""
+    """The p-value of the string under ordinary text, 1 if it is ordered, and
+    whether it is more likely random than text."""
     at, letters = m["at"], m["letters"]
     n = F.size(at).cast("double")
     counts = F.transform(F.array_distinct(at), lambda a: F.size(F.filter(at, lambda b: a == b)).cast("double"))
     chi = letters / n * _sum(F.transform(counts, lambda c: c * c)) - n
     excess = (n - 1) * (letters * m["repeat"] - 1)
     uneven = _normal_cdf((chi - (letters - 1 + excess)) / F.sqrt(2 * (letters - 1 + 2 * excess)))
+    # Text reaches a likelihood ratio of x with a chance of at most 1 / x.
+    ratio = m["as_text"] + n * F.log(letters)
+    varied = chi < letters - 1 + 5 * F.sqrt(2 * (letters - 1))
+    unlike_text = F.when(m["one_kind"], uneven).when(varied, F.exp(F.least(ratio, F.lit(0.0)))).otherwise(1.0)
 
     high = F.transform(at, lambda a: F.when(2 * a > letters, 1.0).otherwise(0.0))
     n_high = _sum(high)
@@ -117,8 +158,8 @@ def _tested(m: Column) -> Column:
         F.zip_with(at, following, lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0)))
     )
     serial = F.when(spread > 0, F.abs(together / spread) * F.sqrt(n)).otherwise(99.0)
-    p = F.when((runs < 3.3) & (serial < 3.3), uneven).otherwise(1.0)
-    return F.struct(p.alias("p"), n.alias("n"), m["span"].alias("span"))
+    p = F.when((runs < 3.3) & (serial < 3.3), unlike_text).otherwise(1.0)
+    return F.struct(p.alias("p"), n.alias("n"), m["span"].alias("span"), (ratio < 0).alias("likely"))
 
 
 def _discovered(tests: Column, false_share: float) -> Column:
@@ -153,6 +194,7 @@ def _with_spans(docs: DataFrame, kept: list[Column], text_col: str, false_share:
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     measured = base.select("row", "text", "base", F.transform(F.filter("random", apart), _measured).alias("measured"))
     tests = measured.select("row", "text", "base", F.transform("measured", _tested).alias("tests"))
+    tests = tests.withColumn("tests", F.filter("tests", lambda t: t["likely"] | (t["p"] < false_share)))
     spans = F.when(F.size("tests") > 0, F.concat("base", _discovered(F.col("tests"), false_share)))
     return tests.select("row", "text", F.array_sort(F.coalesce(spans, F.col("base"))).alias("spans"))
 

@@ -64,6 +64,20 @@ def test_secrets(spark):
     assert rows == {n: t for n, t in enumerate(texts) if n in rows}
 
 
+def test_random_strings_are_found_at_every_length_and_document_size(spark):
+    # Made-up keys, not credentials of any service.
+    rng = random.Random(4)
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    kinds = [("0123456789ABCDEF", 32), (upper + "234567", 32), (lower + "0123456789", 32), (upper + lower + "0123456789+/", 24)]
+    words = ["usr/share/python/lib/config", "how-to-write-a-good-test", "MAX_BUFFER_SIZE_IN_BYTES", "getElementsByClassName"]
+    keys = ["".join(rng.choices(letters, k=n)) for letters, n in kinds for _ in range(25)]
+    large = [" ".join([*words * 75, "".join(rng.choices(upper + lower, k=40))]) for _ in range(4)]
+    found = {r["doc_id"]: len(r["spans"]) for r in secrets.find_secrets(_docs(spark, [*keys, *large, " ".join(words)])).collect()}
+    for first in range(0, 100, 25):
+        assert sum(found[n] for n in range(first, first + 25)) >= 23
+    assert [found[n] for n in range(100, 105)] == [1, 1, 1, 1, 0]
+
+
 def test_quality_counts_and_cascade(spark):
     rng = random.Random(2)
     texts = ["\n".join(" ".join(rng.choices("ab#", k=9)) for _ in range(rng.randint(0, 12))) for _ in range(60)]
