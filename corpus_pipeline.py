@@ -35,10 +35,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_main_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents mostly in one of the corpus's languages, not a mixture."""
-    found = language.detect(_with_row(docs), language.train(docs), id_col="row")
-    known = (F.col("language") != language.UNDETERMINED) & (F.col("score") >= MAIN_LANGUAGE)
-    return found.filter(known).select("row.*")
+    """Documents mostly in one of the corpus's languages, not a mixture. All
+    documents if none has a known language to learn from."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.detect(_with_row(docs), model, id_col="row")
+    return found.filter(F.col("shares")[F.col("language")] >= MAIN_LANGUAGE).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
