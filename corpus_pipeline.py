@@ -45,9 +45,13 @@ def keep_main_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of similar documents, the one with the smallest id."""
-    groups = jaccard.similar_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Of each group of similar documents, the one with the smallest id, once
+    if its row is repeated. Documents without an id all stay."""
+    groups = jaccard.similar_groups(docs.filter(F.col("doc_id").isNotNull()))
+    first = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    # Different texts under one id are different documents.
+    once = first.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return once.unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

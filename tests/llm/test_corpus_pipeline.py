@@ -17,3 +17,11 @@ def test_short_documents_in_one_language_stay(spark):
     assert {r["doc_id"] for r in corpus_pipeline.keep_main_language(spark, docs, "").collect()} == set(range(80))
     unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
     assert corpus_pipeline.keep_main_language(spark, unlabelled, "").count() == 81
+
+
+def test_similar_stage_keeps_rows_without_id_and_repeated_rows_once(spark):
+    text = " ".join(f"w{k}" for k in range(30))
+    other = " ".join(f"v{k}" for k in range(30))
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, "a"), (3, other, "a"), (None, "x y z", "a"), (None, text, "a")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, text), (0, "x y z"), (1, text), (3, other)]
