@@ -37,6 +37,8 @@ PREDICTION = "estimated_mean_salary"
 # salary units (tens of thousands), so it must be small: 0.01 already
 # flattens a model that 1e-5 fits well.
 REG_PARAM = 1e-5
+# Most distinct title words that get a feature of their own.
+TITLE_WORDS = 1 << 18
 
 
 def model_features(final: DataFrame, terms: Vocabulary) -> DataFrame:
@@ -57,12 +59,18 @@ def model_features(final: DataFrame, terms: Vocabulary) -> DataFrame:
     )
 
 
-def salary_pipeline(reg_param: float = REG_PARAM) -> Pipeline:
-    """Feature assembly and a Huber-loss linear regression of the midpoint."""
+def salary_pipeline(reg_param: float = REG_PARAM, title_words: int = TITLE_WORDS) -> Pipeline:
+    """Feature assembly and a Huber-loss linear regression of the midpoint.
+
+    The ``title_words`` most frequent words of the titles are features; rarer
+    ones have no influence on the estimate.
+    """
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="title_text", outputCol="title_words", pattern=r"[^\p{L}\p{N}]+"),
-            CountVectorizer(inputCol="title_words", outputCol="title_vec", binary=True, minDF=1.0),
+            CountVectorizer(
+                inputCol="title_words", outputCol="title_vec", binary=True, minDF=1.0, vocabSize=title_words
+            ),
             CountVectorizer(inputCol="skill_terms", outputCol="skill_vec", binary=True, minDF=1.0),
             CountVectorizer(inputCol="specialization_terms", outputCol="spec_vec", binary=True, minDF=1.0),
             Imputer(inputCols=["experience_required"], outputCols=["experience_filled"], strategy="median"),
@@ -95,9 +103,11 @@ def salary_pipeline(reg_param: float = REG_PARAM) -> Pipeline:
     )
 
 
-def fit_salary_model(featured: DataFrame, reg_param: float = REG_PARAM) -> PipelineModel:
+def fit_salary_model(
+    featured: DataFrame, reg_param: float = REG_PARAM, title_words: int = TITLE_WORDS
+) -> PipelineModel:
     """Fit the pipeline on postings that disclose a midpoint."""
-    return salary_pipeline(reg_param).fit(featured.filter(F.col(TARGET).isNotNull()))
+    return salary_pipeline(reg_param, title_words).fit(featured.filter(F.col(TARGET).isNotNull()))
 
 
 def estimate_salaries(final: DataFrame, terms: Vocabulary) -> DataFrame:

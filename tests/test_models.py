@@ -124,6 +124,10 @@ def test_salary_model_learns_a_planted_relation(spark):
     assert err["rmse"] < 0.1 * err["spread"]
 
 
+def test_salary_model_bounds_its_title_words(spark):
+    assert M.salary_pipeline(title_words=7).getStages()[1].getVocabSize() == 7
+
+
 def test_salary_model_estimates_every_undisclosed_posting(spark):
     d = tables_dir("sf0.01")
     out = M.salary_model_report(spark, d)
