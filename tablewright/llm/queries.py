@@ -13,7 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, jaccard, language, main_text, neighbours, packing, quality, secrets, token_files, toxicity
+from tablewright.llm import (
+    bpe,
+    centroids,
+    fill_in_middle,
+    jaccard,
+    language,
+    main_text,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from tablewright.llm.batches import id_and_text, text_parts
 from tablewright.session import work_path
 from tablewright.sources.tables import read_table
@@ -151,3 +165,43 @@ def nearest_vectors_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def fill_in_middle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and lengths of every document rearranged for filling in its middle,
+    with digests of the new text and of the original rebuilt from it."""
+    found = fill_in_middle.rearrange(read_table(spark, tables_dir, "documents"))
+    original = fill_in_middle.restored(F.col("text"), F.col("form"))
+    return found.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original, 256).alias("restored_sha256"),
+    )
+
+
+def token_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has over 512 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    counted = token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def centroids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the summed distances of its cluster and
+    of all, and a digest of the cluster's centroid."""
+    assigned, centres = centroids.cluster(read_table(spark, tables_dir, "embeddings"))
+    # One row per cluster, however many vectors there are.
+    inertia = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    rows = [
+        (k, inertia[k], sum(inertia.values()), hashlib.sha256(",".join(map(str, centre.tolist())).encode()).hexdigest())
+        for k, centre in enumerate(centres)
+        if k in inertia
+    ]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
