@@ -1,26 +1,26 @@
-"""Token ids of whole texts from a tokenizer file, with a cache of words.
+"""Token ids of whole texts from a tokenizer file.
 
-Text is first cut where the tokenizer's own split pattern always cuts, at
-white space, so the ids of a text are those of its pieces put together. Most
-pieces recur, and a recurring piece costs one dictionary lookup; the new ones
-of many texts are encoded together.
+The merging is done by tiktoken's encoder, which gets the file's vocabulary and
+takes a text, or many at once, in a single call; that is several times faster
+than the tokenizers library. Texts that hold a special token go to the library.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+import unicodedata
+from collections.abc import Sequence
 
 import numpy as np
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 # Python counts the control characters 1C to 1F as white space, Unicode doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = "[^\\S\x1c-\x1f]"
 _WORD = re.compile(f"(?:(?!{_SPACE}).)+", re.DOTALL)
-_SPACED_WORD = re.compile(f"{_SPACE}+(?={_SPACE}|$(?!\n))| ?[\\S\x1c-\x1f]+|{_SPACE}")
 MAX_PIECES = 300_000
 
 #: How byte-level vocabularies of this kind split text into words.
@@ -65,13 +65,97 @@ class PieceCache(dict):
         self[piece] = ids
 
 
+class SpacedWords:
+    """Byte-level BPE that keeps a space with the word after it and splits text
+    by ``SPLIT``."""
+
+    def __init__(self, vocabulary: dict[str, int]):
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+        ranks = {bytes(byte[c] for c in name): i for name, i in vocabulary.items() if set(name) <= byte.keys()}
+        self._words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(self._words.encode_ordinary(text), np.uint32) for text in texts]
+
+
+class SuffixedWords:
+    """BPE over lower-case words whose last token carries a suffix; white space
+    is dropped.
+
+    Lower-case text has no capital letters, so ``E`` can mark where a word ends
+    and ``Z`` where a text ends, and many texts are encoded in one call. Merging
+    a word's last byte with its mark comes before all other merges.
+    """
+
+    _SPACE, _LETTER, _NUMBER, _OTHER, _UNKNOWN = range(5)
+
+    def __init__(self, vocabulary: dict[str, int], merges: list[str], suffix: str):
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+
+        def marked(name: str) -> bytes:
+            return bytes(byte[c] for c in name.removesuffix(suffix)) + b"E" * name.endswith(suffix)
+
+        single = [bytes([b]) for b in range(256)]
+        pieces = dict.fromkeys([*single, *(b + b"E" for b in single), *map(marked, merges)])
+        ids = {marked(name): i for name, i in vocabulary.items() if set(name.removesuffix(suffix)) <= byte.keys()}
+        self._ids = np.array([ids.get(piece, 0) for piece in pieces], np.uint32)
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        self._words = tiktoken.Encoding("words", pat_str="[^EZ]+E|Z", mergeable_ranks=ranks, special_tokens={})
+        # The library itself says what kind a character is, once per character.
+        self._kinds = np.full(0x110000, self._UNKNOWN, np.uint8)
+        self._kinds[ord("Z")] = self._SPACE
+        self._tests = [Split(Regex(kind), "isolated") for kind in (r"\s", r"\p{L}", r"\p{N}")]
+
+    def _kinds_of(self, codes: np.ndarray) -> np.ndarray:
+        kinds = self._kinds[codes]
+        if (kinds == self._UNKNOWN).any():
+            for code in np.unique(codes[kinds == self._UNKNOWN]):
+                apart = [len(test.pre_tokenize_str(f"\0{chr(code)}\0")) == 3 for test in self._tests]
+                self._kinds[code] = apart.index(True) if any(apart) else self._OTHER
+            kinds = self._kinds[codes]
+        return kinds
+
+    def _word_ends(self, codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """Whether each character is the last of a word: of a run of letters, of
+        other signs, a number, or one of 's 't 're 've 'm 'll 'd."""
+        ends = (kinds != np.append(kinds[1:], self._SPACE)) | (kinds == self._NUMBER)
+        ends &= kinds != self._SPACE
+        quotes = np.flatnonzero(codes == ord("'"))
+        quotes = quotes[(quotes == 0) | (kinds[quotes - 1] != self._OTHER)]
+        # The texts' end marks stand behind the last quote.
+        after, second = codes[quotes + 1], codes[np.minimum(quotes + 2, len(codes) - 1)]
+        short = np.isin(after, [ord(c) for c in "stmd"])
+        long = np.zeros(len(quotes), bool)
+        for pair in ("re", "ve", "ll"):
+            long |= (after == ord(pair[0])) & (second == ord(pair[1]))
+        ends[quotes[short | long]] = False
+        ends[quotes[short] + 1] = True
+        ends[quotes[long] + 2] = True
+        return ends
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        # Letters are lowered one by one, so a final capital sigma is no exception.
+        plain = [unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() for text in texts]
+        codes = np.frombuffer("".join(text + "Z" for text in plain).encode("utf-32-le"), "<u4")
+        kinds = self._kinds_of(codes)
+        ends = self._word_ends(codes, kinds)
+        kept = (kinds != self._SPACE) | (codes == ord("Z"))
+        after = np.cumsum(kept.astype(np.uint8) + ends, dtype=np.int64)
+        marked = np.full(after[-1], ord("E"), "<u4")
+        marked[(after - ends)[kept] - 1] = codes[kept]
+        ranks = np.array(self._words.encode_ordinary(marked.tobytes().decode("utf-32-le")), np.int64)
+        stops = np.flatnonzero(ranks == ord("Z"))
+        ids = self._ids[ranks]
+        return [ids[a:b] for a, b in zip([0, *(stops[:-1] + 1)], stops)]
+
+
 class TextEncoder:
     """Ids as the tokenizers library gives them without special tokens added,
     truncation or padding.
 
-    Serves files that drop white space, and byte-level BPE files that keep a
-    space with the word after it (``SPLIT``), whose merges are ranked by id.
-    ``dtype`` is the smallest unsigned type that holds every id.
+    Serves byte-level BPE files of two kinds: :class:`SpacedWords`, whose merges
+    are ranked by id, and :class:`SuffixedWords`. ``dtype`` is the smallest
+    unsigned type that holds every id.
     """
 
     def __init__(self, path: str):
@@ -81,48 +165,23 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
         special = [t.content for t in self._library.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        self._split: Callable[[str], list[str]] = split_words
-        self._encode_new = self._joined
-        if self._library.encode(" ", add_special_tokens=False).ids:
-            byte = {letter: b for b, letter in enumerate(byte_letters())}
-            with open(path, encoding="utf-8") as file:
-                names = json.load(file)["model"]["vocab"]
-            ranks = {bytes(byte[c] for c in name): i for name, i in names.items() if name not in special}
-            words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-            self._split = _SPACED_WORD.findall
-            self._encode_new = lambda pieces: [self._packed(words.encode_ordinary(p)) for p in pieces]
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _packed(self, ids: Sequence[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
-
-    def _joined(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces encoded as one text, told apart by where tokens start."""
-        found = self._library.encode(" ".join(pieces), add_special_tokens=False)
-        ids = np.array(found.ids, self.dtype)
-        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
-        ends = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in pieces]))
-        return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        vocabulary = {name: i for name, i in model["vocab"].items() if name not in special}
+        merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
+        suffix = model["end_of_word_suffix"]
+        self._plain = SuffixedWords(vocabulary, merges, suffix) if suffix else SpacedWords(vocabulary)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text, packed as ``dtype``; none for null."""
-        if len(self._known) > MAX_PIECES:
-            self._known, self._older = {}, self._known
-        whole = [bool(t and self._special.search(t)) for t in texts]
-        split = [[] if special or not t else self._split(t) for t, special in zip(texts, whole)]
-        found = [list(map(self._known.get, pieces)) for pieces in split]
-        new = {p for pieces, ids in zip(split, found) if None in ids for p, i in zip(pieces, ids) if i is None}
-        seen = {piece: self._older[piece] for piece in new if piece in self._older}
-        new = [piece for piece in new if piece not in seen]
-        seen.update(zip(new, self._encode_new(new) if new else []))
-        self._known.update(seen)
-        return [
-            self._packed(self._library.encode(text, add_special_tokens=False).ids)
-            if special
-            else b"".join([seen[p] if i is None else i for p, i in zip(pieces, ids)] if None in ids else ids)
-            for text, special, pieces, ids in zip(texts, whole, split, found)
+        special = [bool(t and self._special.search(t)) for t in texts]
+        plain = [t for t, s in zip(texts, special) if t and not s]
+        found = iter(self._plain.encode(plain) if plain else [])
+        ids = [
+            self._library.encode(t, add_special_tokens=False).ids if s else next(found) if t else []
+            for t, s in zip(texts, special)
         ]
+        return [np.asarray(i, self.dtype).tobytes() for i in ids]
 
 
 _encoders: dict[str, TextEncoder] = {}
