@@ -25,6 +25,9 @@ from tablewright.llm.tokens import encoder
 from tablewright.session import work_path
 from tablewright.sources.sinks import write_and_read
 
+#: Most tokens, on average, that one task sorts and numbers.
+RANGE_TOKENS = 1 << 25
+
 _DIMENSIONS = 4
 _BITS = 12
 
@@ -109,8 +112,14 @@ def pack(
     tokenized = write_and_read(
         rows.mapInArrow(tokenize, f"id {kind}, place long, n long, tokens binary"), f"{folder}/tokenized"
     )
+    # The session's number of ranges, or more if they would grow too large.
+    tokens = tokenized.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    ranges = tokens // RANGE_TOKENS
+    by_place = ("place", "id")
+    if ranges > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        by_place = (ranges, *by_place)
     ordered = (
-        tokenized.repartitionByRange("place", "id")
+        tokenized.repartitionByRange(*by_place)
         .sortWithinPartitions("place", "id")
         .select(F.spark_partition_id().alias("part"), "id", "n", "tokens")
         .mapInArrow(count_before, f"part int, id {kind}, n long, tokens binary, before long")

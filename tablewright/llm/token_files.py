@@ -146,7 +146,8 @@ def read_documents(spark: SparkSession, folder: str, id_type: str = "long") -> D
     """
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file, however many documents there are.
-    files = spark.read.parquet(f"{folder}/files").withColumn("base", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    listed = spark.read.parquet(f"{folder}/files")
+    files = listed.withColumn("base", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,5 +161,6 @@ def read_documents(spark: SparkSession, folder: str, id_type: str = "long") -> D
                         [found["id"], pa.array(starts + base), pa.array(tokens, pa.binary())], ["id", "start", "tokens"]
                     )
 
-    spread = files.repartition("uri")
+    # Spark would merge so few rows into one task, but a row stands for a file.
+    spread = files.repartition(max(1, listed.count()))
     return spread.mapInArrow(read, f"id {id_type}, start long, tokens binary")
