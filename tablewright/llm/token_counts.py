@@ -2,10 +2,11 @@
 
 A tokenizer cuts text into pre-tokens and never merges across them, so a text
 has as many tokens as its pre-tokens together. Most pre-tokens recur. Each block
-of documents lists its distinct ones, with how often each document has them; the
-lists are joined with the token counts, which are worked out once per distinct
-pre-token of the whole corpus. A pre-token has one row per block at most, so
-frequent ones are no larger groups than there are blocks.
+of documents lists its distinct ones, with how often each document has them.
+The lists are sorted by pre-token over the whole corpus, each distinct one is
+counted, and the counts are joined with the blocks' frequencies. A pre-token has
+one row per block at most, and equal ones stream by in a row, so frequent ones
+gather nowhere.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,11 +26,30 @@ from tablewright.llm.batches import id_and_text, text_parts
 from tablewright.session import work_path
 from tablewright.sources.sinks import write_and_read
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 # White space as Unicode has it; Python counts 1C to 1F as well.
 _SPACE = "[^\\S\x1c-\x1f]"
-_PRE_TOKEN = re.compile(f"{_SPACE}+(?={_SPACE}|\\Z)| ?[\\S\x1c-\x1f]+|{_SPACE}")
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+_SIGN = r"[!-&(-/:-@\[-`{-~]"
+_PRE_TOKEN = re.compile(
+    f"{_SPACE}+(?={_SPACE}|\\Z)"
+    f"| ?{_LETTER}++(?={_SIGN}|{_SPACE}|\\Z)"
+    f"| ?{_SIGN}++(?={_LETTER}|{_SPACE}|\\Z)"
+    f"| ?[\\S\x1c-\x1f]+|{_SPACE}"
+)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit integers, best in runs that rise slowly, in little space."""
+    steps = np.diff(numbers.astype("<i4"), prepend=np.int32(0))
+    return pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` integers in ``data``."""
+    steps = np.frombuffer(pa.decompress(data, 4 * count, "zstd", asbytes=True), np.uint8).reshape(4, count).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<i4").ravel(), dtype=np.int32)
 
 
 def _library(path: str) -> Tokenizer:
@@ -40,8 +61,9 @@ def _library(path: str) -> Tokenizer:
 
 def pre_tokens(path: str) -> Callable[[str], list[str]]:
     """Cuts a text where a byte-level tokenizer file that keeps a space with the
-    word after it always does: before the last white space of a run, and around
-    special tokens. The pieces put together are the text."""
+    word after it always does: before the last white space of a run, between
+    words and signs, and around special tokens. A few pieces are two or three of
+    its pre-tokens, as in ``don't``. Put together they are the text."""
     special = [token.content for token in _library(path).get_added_tokens_decoder().values()]
     found = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
@@ -73,70 +95,69 @@ def count_tokens(
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = pre_tokens(tokenizer_path)
-        for ids, texts in text_parts(batches, block_bytes):
+        first = TaskContext.get().partitionId() << 32
+        for block, (ids, texts) in enumerate(text_parts(batches, block_bytes), first):
             number: dict[str, int] = {}
-            codes, times, distinct = [], [], []
+            codes, times = [], []
             for text in texts:
                 own = [number.setdefault(piece, len(number)) for piece in cut(text or "")]
                 found, counts = np.unique(np.array(own, np.int32), return_counts=True)
-                codes.append(found.astype(np.int32))
+                codes.append(found)
                 times.append(counts.astype(np.int32))
-                distinct.append(len(found))
-            columns = {
-                "block": uuid.uuid4().hex,
+            lists = {
                 "ids": ids,
                 "n_bytes": pa.array([len((t or "").encode()) for t in texts], pa.int64()),
-                "distinct": pa.array(distinct, pa.int32()),
-                "codes": pa.array(np.concatenate(codes)),
-                "times": pa.array(np.concatenate(times)),
+                "distinct": pa.array(list(map(len, codes)), pa.int32()),
                 "pieces": pa.array(list(number), pa.string()),
             }
-            one = [pa.array([columns.pop("block")])]
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()]
-            yield pa.RecordBatch.from_arrays(one + lists, ["block", *columns])
+            one = {"block": block, "codes": packed(np.concatenate(codes)), "times": packed(np.concatenate(times))}
+            columns = [pa.array([value]) for value in one.values()]
+            columns += [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in lists.values()]
+            yield pa.RecordBatch.from_arrays(columns, [*one, *lists])
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _library(tokenizer_path)
         for batch in batches:
-            found = library.encode_batch_fast(batch["piece"].to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays(
-                [batch["piece"], pa.array([len(f.ids) for f in found], pa.int32())], ["piece", "n"]
-            )
+            distinct = batch["piece"].dictionary_encode()
+            found = library.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)
+            tokens = np.array([len(f.ids) for f in found], np.int64)[distinct.indices.to_numpy()]
+            counted = batch["code"].to_numpy().astype(np.int64) << 32 | tokens
+            yield pa.RecordBatch.from_arrays([batch["block"], pa.array(counted)], ["block", "counted"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                own = {c: batch[c][k].values for c in ("ids", "n_bytes", "distinct", "codes", "times", "counted")}
-                code, n = (own["counted"].field(c).to_numpy() for c in ("code", "n"))
-                tokens = np.empty(len(code), np.int64)
-                tokens[code] = n
-                sums = np.append(0, np.cumsum(tokens[own["codes"].to_numpy()] * own["times"].to_numpy()))
-                ends = np.cumsum(own["distinct"].to_numpy())
-                totals = sums[ends] - sums[ends - own["distinct"].to_numpy()]
-                yield pa.RecordBatch.from_arrays([own["ids"], own["n_bytes"], pa.array(totals)], ["id", "n_bytes", "n_tokens"])
-
-    # Written once, as a block's name must not change when a task runs again.
+                ids, n_bytes, distinct, counted = (batch[c][k].values for c in ("ids", "n_bytes", "distinct", "counted"))
+                tokens = np.empty(len(counted), np.int64)
+                tokens[counted.to_numpy() >> 32] = counted.to_numpy() & 0xFFFFFFFF
+                ends = np.cumsum(distinct.to_numpy(), dtype=np.int64)
+                codes, times = (unpacked(batch[c][k].as_py(), int(ends[-1])) for c in ("codes", "times"))
+                sums = np.append(0, np.cumsum(tokens[codes] * times))
+                totals = sums[ends] - sums[ends - distinct.to_numpy()]
+                yield pa.RecordBatch.from_arrays([ids, n_bytes, pa.array(totals)], ["id", "n_bytes", "n_tokens"])
+
     blocks = write_and_read(
         rows.mapInArrow(
             frequencies,
-            f"block string, ids array<{kind}>, n_bytes array<long>, distinct array<int>, codes array<int>, "
-            "times array<int>, pieces array<string>",
+            f"block long, codes binary, times binary, ids array<{kind}>, n_bytes array<long>, "
+            "distinct array<int>, pieces array<string>",
         ),
         work_path(docs.sparkSession, "token_counts", uuid.uuid4().hex),
     )
-    listed = blocks.select("block", F.posexplode("pieces").alias("code", "piece"))
-    counts = listed.select("piece").distinct().mapInArrow(tokens_of, "piece string, n int")
     counted = (
-        listed.join(counts, "piece")
+        blocks.select("block", F.posexplode("pieces").alias("code", "piece"))
+        .repartition("piece")
+        .sortWithinPartitions("piece")
+        # The number of a pre-token in its block, and below it its tokens.
+        .mapInArrow(tokens_of, "block long, counted long")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("code", "n")).alias("counted"))
+        .agg(F.collect_list("counted").alias("counted"))
     )
     # A block of empty texts lists no pre-tokens.
-    none = F.array().cast("array<struct<code:int,n:int>>")
     return (
         blocks.drop("pieces")
         .join(counted, "block", "left")
-        .withColumn("counted", F.coalesce("counted", none))
+        .withColumn("counted", F.coalesce("counted", F.array().cast("array<long>")))
         .mapInArrow(add_up, f"id {kind}, n_bytes long, n_tokens long")
         .withColumnRenamed("id", id_col)
     )
