@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablewright.llm.batches import id_and_text, text_parts
+from tablewright.llm.tokens import encoder
 from tablewright.session import work_path
-from tablewright.sources.sinks import write_and_read
 
 BLOCK_BYTES = 16 << 20
 
@@ -52,19 +51,12 @@ def unpacked(data: bytes, count: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(steps).view("<i4").ravel(), dtype=np.int32)
 
 
-def _library(path: str) -> Tokenizer:
-    library = Tokenizer.from_file(path)
-    library.no_truncation()
-    library.no_padding()
-    return library
-
-
 def pre_tokens(path: str) -> Callable[[str], list[str]]:
     """Cuts a text where a byte-level tokenizer file that keeps a space with the
     word after it always does: before the last white space of a run, between
     words and signs, and around special tokens. A few pieces are two or three of
     its pre-tokens, as in ``don't``. Put together they are the text."""
-    special = [token.content for token in _library(path).get_added_tokens_decoder().values()]
+    special = encoder(path).special
     found = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
     def cut(text: str) -> list[str]:
@@ -116,11 +108,11 @@ def count_tokens(
             yield pa.RecordBatch.from_arrays(columns, [*one, *lists])
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _library(tokenizer_path)
+        words = encoder(tokenizer_path)
         for batch in batches:
             distinct = batch["piece"].dictionary_encode()
-            found = library.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)
-            tokens = np.array([len(f.ids) for f in found], np.int64)[distinct.indices.to_numpy()]
+            sizes = np.array(list(map(len, words.encode(distinct.dictionary.to_pylist()))), np.int64)
+            tokens = (sizes // words.dtype.itemsize)[distinct.indices.to_numpy()]
             counted = batch["code"].to_numpy().astype(np.int64) << 32 | tokens
             yield pa.RecordBatch.from_arrays([batch["block"], pa.array(counted)], ["block", "counted"])
 
@@ -136,14 +128,14 @@ def count_tokens(
                 totals = sums[ends] - sums[ends - distinct.to_numpy()]
                 yield pa.RecordBatch.from_arrays([ids, n_bytes, pa.array(totals)], ["id", "n_bytes", "n_tokens"])
 
-    blocks = write_and_read(
-        rows.mapInArrow(
-            frequencies,
-            f"block long, codes binary, times binary, ids array<{kind}>, n_bytes array<long>, "
-            "distinct array<int>, pieces array<string>",
-        ),
-        work_path(docs.sparkSession, "token_counts", uuid.uuid4().hex),
-    )
+    # Written once, as it is read twice.
+    folder = work_path(docs.sparkSession, "token_counts", uuid.uuid4().hex)
+    rows.mapInArrow(
+        frequencies,
+        f"block long, codes binary, times binary, ids array<{kind}>, n_bytes array<long>, distinct array<int>, "
+        "pieces array<string>",
+    ).write.parquet(folder, compression="zstd")
+    blocks = docs.sparkSession.read.parquet(folder)
     counted = (
         blocks.select("block", F.posexplode("pieces").alias("code", "piece"))
         .repartition("piece")

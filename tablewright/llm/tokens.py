@@ -11,6 +11,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -159,19 +160,27 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        self._library = Tokenizer.from_file(path)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self.dtype = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
-        special = [t.content for t in self._library.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self._path = path
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        vocabulary = {name: i for name, i in model["vocab"].items() if name not in special}
+            config = json.load(file)
+        model = config["model"]
+        #: Strings that stand for a token of their own wherever a text has them.
+        self.special = [token["content"] for token in config["added_tokens"]]
+        largest = max(*model["vocab"].values(), *(token["id"] for token in config["added_tokens"]))
+        self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        self._special = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
+        vocabulary = {name: i for name, i in model["vocab"].items() if name not in self.special}
         merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m) for m in model["merges"]]
         suffix = model["end_of_word_suffix"]
         self._plain = SuffixedWords(vocabulary, merges, suffix) if suffix else SpacedWords(vocabulary)
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_file(self._path)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text, packed as ``dtype``; none for null."""
         special = [bool(t and self._special.search(t)) for t in texts]
