@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def text_parts(
-    batches: Iterator[pa.RecordBatch], part_bytes: int = PART_BYTES
+    batches: Iterable[pa.RecordBatch], part_bytes: int = PART_BYTES
 ) -> Iterator[tuple[pa.Array, list[str | None]]]:
     """(ids, texts) parts of about ``part_bytes`` of text, in row order.
 
@@ -34,3 +34,20 @@ def text_parts(
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.column(0).slice(start, end - start), texts.slice(start, end - start).to_pylist()
+
+
+def keep_by_text(
+    docs: DataFrame, text_col: str, keeps: Callable[[list[str | None]], Sequence[bool]], part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The documents, with all their columns, whose text ``keeps`` marks as true.
+
+    Each batch of rows goes to Python once and comes back filtered.
+    """
+    position = docs.columns.index(text_col)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [mark for _, texts in text_parts([batch.select([position])], part_bytes) for mark in keeps(texts)]
+            yield batch.filter(pa.array(marks, pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import id_and_text, text_parts
+from tablewright.llm.batches import id_and_text, keep_by_text, text_parts
 
 UNDETERMINED = "und"
 _BUCKET_BITS = 18
@@ -201,3 +201,21 @@ def detect(
     return rows.mapInArrow(label, f"id {kind}, language string, score double, shares map<string,double>").withColumnRenamed(
         "id", id_col
     )
+
+
+def keep_mostly_one(docs: DataFrame, model: LanguageModel, least_share: float, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, of whose words one language has at
+    least ``least_share``. Texts that are null or have no letter go; under a
+    model without languages nothing does."""
+    if not model.languages:
+        return docs
+    known = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clear(texts: list[str | None]) -> np.ndarray:
+        marks = np.array([has_letter(t) for t in texts], bool)
+        if marks.any():
+            shares = mixtures([t for t, mark in zip(texts, marks) if mark], known.value)
+            marks[marks] = shares.max(axis=1) >= least_share
+        return marks
+
+    return keep_by_text(docs, text_col, clear, 1 << 20)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import id_and_text, text_parts
+from tablewright.llm.batches import id_and_text, keep_by_text, text_parts
 from tablewright.llm.shingles import window_hashes, words_of
 
 _SPACES = b" \t\n\v\f\r"
@@ -169,3 +169,21 @@ def judge(
         f"id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, rejected_by string",
     ).withColumnRenamed("id", id_col)
+
+
+def keep_good(
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sample_documents: int = 400,
+) -> DataFrame:
+    """The documents that :func:`judge` finds neither below the floor nor
+    rejected by a rule, with all their columns."""
+    order = rule_order(docs, rules, id_col, text_col, sample_documents)
+    cascade = [rules[k][1] for k in order]
+
+    def good(texts: list[str | None]) -> list[bool]:
+        return [not too_short_or_repetitive(d) and not any(rejects(d) for rejects in cascade) for d in documents(texts)]
+
+    return keep_by_text(docs, text_col, good)
