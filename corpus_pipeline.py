@@ -22,26 +22,17 @@ from tablewright.sources.tables import read_table
 MAIN_LANGUAGE = 0.5
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """Documents as (row, text), so that an operator carries all columns along
-    as the id."""
-    return docs.select(F.struct(*docs.columns).alias("row"), "text")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    judged = quality.judge(_with_row(docs), id_col="row")
-    return judged.filter(~F.col("base_failed") & F.col("rejected_by").isNull()).select("row.*")
+    """Documents that pass the quality rules. Null and empty texts fail them;
+    repeated rows are judged alike."""
+    return quality.keep_good(docs)
 
 
 def keep_main_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents mostly in one of the corpus's languages, not a mixture. All
-    documents if none has a known language to learn from."""
-    model = language.train(docs)
-    if not model.languages:
-        return docs
-    found = language.detect(_with_row(docs), model, id_col="row")
-    return found.filter(F.col("shares")[F.col("language")] >= MAIN_LANGUAGE).select("row.*")
+    documents if none has a known language to learn from; otherwise texts that
+    are null or have no letter go."""
+    return language.keep_mostly_one(docs, language.train(docs), MAIN_LANGUAGE)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,12 +46,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with secrets masked."""
+    """All documents, with secrets masked. Null texts stay null."""
     return secrets.redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of the documents in sequences of 1,024 tokens, with their ids."""
+    """Pieces of the documents in sequences of 1,024 tokens, with their ids. A
+    null or empty text takes one token, and each repeated row its own place."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
