@@ -58,6 +58,15 @@ MODIFIERS = frozenset("has hide no show with without".split())
 PARTS = frozenset("article chapter content entry post section story".split())
 #: Elements that no class, id or role hides.
 UNMARKED = frozenset("body article main header p h1 h2 h3 h4 h5 h6".split())
+# HTML lets these end without an end tag when the next one starts: for each start
+# tag, the open elements that it ends and those that it doesn't look beyond.
+_ITEMS = [("li", "li", ""), ("dt dd", "dt dd", ""), ("td th", "td th", "tr table")]
+_ITEMS += [("tr", "tr td th caption", "table"), ("thead tbody tfoot", "thead tbody tfoot tr td th caption", "table")]
+_ENDS = {
+    tag: (frozenset(ended.split()), frozenset(bounds.split()) or (BLOCKS | ASIDE) - {"address", "div", *ended.split()})
+    for tags, ended, bounds in _ITEMS
+    for tag in tags.split()
+}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / 1.5) ** 2)
@@ -111,6 +120,8 @@ class _Blocks(HTMLParser):
         if tag in BLOCKS:
             self._end_block()
             self._close("head")
+            if tag in _ENDS:
+                self._end_items(*_ENDS[tag])
         elif tag == "br":
             self._text.append(" ")
         elif tag == "a":
@@ -134,12 +145,25 @@ class _Blocks(HTMLParser):
             self._in_link = False
         self._close(tag)
 
+    def _end_items(self, ended: frozenset[str], bounds: frozenset[str]) -> None:
+        first = len(self._open)
+        for place in range(len(self._open) - 1, -1, -1):
+            name = self._open[place][0]
+            if name in ended:
+                first = place
+            elif name in bounds:
+                break
+        self._cut_back(first)
+
     def _close(self, tag: str) -> None:
-        if any(name == tag for name, _, _ in self._open):
-            name = ""
-            while name != tag:
-                name, _, apart = self._open.pop()
-                self._hidden -= apart
+        places = [place for place, (name, _, _) in enumerate(self._open) if name == tag]
+        if places:
+            self._cut_back(places[-1])
+
+    def _cut_back(self, size: int) -> None:
+        """Close all open elements but the outermost ``size``."""
+        self._hidden -= sum(apart for _, _, apart in self._open[size:])
+        del self._open[size:]
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:

@@ -220,6 +220,28 @@ def test_main_text_is_not_hidden_by_a_word_in_a_class(body):
     assert main_text.extract(f"<body>{body}{rest}").split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "items",
+    [
+        "<ul><li class=share>Share this<li>Real one<li>Real two</ul>",
+        "<ul><li>Real one<ul><li class=ad>Buy<li>Real two</ul></ul>",
+        "<table><tr class=ad><td>Buy<tr><td>Real one<td>Real two</table>",
+        "<table><thead class=ad><tr><th>Buy<tbody><tr><th class=share>Share<td>Real one<tr><td>Real two</table>",
+        "<dl><dt class=ad>Buy<dd>Real one<dt>Real two</dl>",
+    ],
+)
+def test_main_text_keeps_items_after_a_marked_one_without_end_tags(items):
+    found = main_text.extract(f"<body><article><p>{LONG}{items}<p>{LONG}</article>").split("\n")
+    assert found == [LONG.strip(), "Real one", "Real two", LONG.strip()]
+
+
+def test_long_lists_without_end_tags_take_memory_in_proportion():
+    parser = main_text._Blocks()
+    parser.feed("<ul>" + "<li>An item of a list" * 50_000)
+    parser.close()
+    assert len(parser.blocks) == 50_000 and max(len(b.elements) for b in parser.blocks) == 2
+
+
 def test_toxicity_by_nearest_examples(spark):
     rng = random.Random(6)
     plain, bad = [f"w{c}" for c in "abcdefghijklmnop"], ["grubbish", "nastyword", "foulness"]
@@ -233,5 +255,8 @@ def test_toxicity_by_nearest_examples(spark):
     vector = model.vector(toxicity.word_counts(texts[0]))
     dense = sum(weight * model.index[:, word].ravel() for word, weight in zip(*vector))
     assert model.nearest(*vector, 9)[1] == pytest.approx(np.sort(dense)[::-1][:9], abs=2e-6)
+    few = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), examples_per_label=20)
+    many = _docs(spark, [text(k % 2) for k in range(400)])
+    assert all(0 <= r["score"] <= 1 for r in toxicity.score(many, few).collect())
     empty = toxicity.train(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     assert {r["score"] for r in toxicity.score(_docs(spark, texts), empty).collect()} == {0.0}
