@@ -208,7 +208,9 @@ def score(
                 found, cosines = found[nearer], cosines[nearer]
                 votes = cosines * model.importance[found]
                 rest = (neighbours - len(found)) * plain * model.plain_importance
-                scores.append(float((votes @ model.toxic[found] + rest * model.plain_share) / (votes.sum() + rest)))
+                share = (votes @ model.toxic[found] + rest * model.plain_share) / (votes.sum() + rest)
+                # The two sums round differently.
+                scores.append(min(1.0, float(share)))
                 evidence.append(
                     [
                         {"id": str(model.ids[k]), "toxic": int(model.toxic[k]), "similarity": float(c)}
