@@ -3,12 +3,15 @@ histograms."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.operators.quantiles import Range, order_statistics
+
 _FLOATS = (T.DoubleType, T.FloatType)
 
 
@@ -48,11 +51,11 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     of each column's non-NULL values, one row per column.
 
     Quartiles interpolate linearly between order statistics (position
-    ``q * (n - 1)``). The columns are first unpivoted to (name, value) pairs
-    so that each column is summarised by a different task; a column without
-    values gets count 0 and NULL elsewhere.
+    ``q * (n - 1)``), which :mod:`tablewright.operators.quantiles` finds
+    without gathering a column in one task. A column without values gets count 0
+    and NULL elsewhere.
     """
-    pairs = df.select(
+    values = df.select(
         F.inline(
             F.array(
                 *[
@@ -64,25 +67,38 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         )
     )
-    quartiles = F.percentile(F.col("value"), [0.25, 0.5, 0.75])
-    stats = pairs.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        quartiles.alias("q"),
-        F.max("value").alias("max"),
-    )
-    return stats.select(
-        "column_name",
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
-        "max",
+    stats = {
+        r["column_name"]: r
+        for r in values.groupBy("column_name")
+        .agg(
+            F.count("value").alias("count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+        .collect()
+    }
+    places = {name: [q * (r["count"] - 1) for q in (0.25, 0.5, 0.75)] for name, r in stats.items() if r["count"]}
+    wanted = {
+        Range(name, stats[name]["min"], stats[name]["max"], 0, stats[name]["count"]): sorted(
+            {end for place in own for end in (math.floor(place), math.ceil(place))}
+        )
+        for name, own in places.items()
+    }
+    found = order_statistics(values, wanted)
+
+    def quartile(name: str, place: float) -> float:
+        low, high = found[name, math.floor(place)], found[name, math.ceil(place)]
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    rows = []
+    for name, r in stats.items():
+        quartiles = [quartile(name, place) for place in places[name]] if name in places else [None] * 3
+        rows.append((name, r["count"], r["mean"], r["std"], r["min"], *quartiles, r["max"]))
+    return df.sparkSession.createDataFrame(
+        rows,
+        "column_name string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double",
     )
 
 
