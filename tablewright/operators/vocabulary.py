@@ -23,6 +23,8 @@ from tablewright.functions.text import regex_flags_ignore_case
 
 LITERAL = "literal"
 REGEX = "regex"
+#: Most terms that are turned into expressions.
+MAX_TERMS = 10_000
 # Terms per array expression; several arrays hold a larger vocabulary.
 TERMS_PER_BLOCK = 100
 
@@ -62,12 +64,15 @@ class Vocabulary:
 
 
 def load_vocabulary(terms: DataFrame) -> Vocabulary:
-    """Read all facets of a vocabulary table with one job."""
+    """Read all facets of a vocabulary table with one job. Every term becomes part
+    of an expression, so a table of over ``MAX_TERMS`` terms is an error."""
     distinct = terms.groupBy("facet", "term").agg(
         F.min("position").alias("position"),
         F.first("match_mode", ignorenulls=True).alias("match_mode"),
     )
-    rows = distinct.collect()
+    rows = distinct.limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"the vocabulary has more than {MAX_TERMS} terms")
     facets: dict[str, list[Term]] = {}
     for r in sorted(rows, key=lambda r: (r["facet"], r["position"], r["term"])):
         facets.setdefault(r["facet"], []).append(
