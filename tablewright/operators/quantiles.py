@@ -15,7 +15,7 @@ import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STEPS = 1000
@@ -40,16 +40,12 @@ class Range:
 
 def _in_ranges(values: DataFrame, ranges: Sequence[Range]) -> DataFrame:
     """(range, low, high, value) for each value and range that holds it."""
-    listed = F.array(
-        *[
-            F.struct(F.lit(k).alias("range"), F.lit(r.name).alias("name"), F.lit(r.low).alias("low"), F.lit(r.high).alias("high"))
-            for k, r in enumerate(ranges)
-        ]
-    )
-    holds = lambda r: (r["name"] == F.col("column_name")) & (F.col("value") >= r["low"]) & (F.col("value") <= r["high"])
-    return values.select(F.explode(F.filter(listed, holds)).alias("in"), "value").select(
-        "in.range", "in.low", "in.high", "value"
+    listed = values.sparkSession.createDataFrame(
+        [(k, r.name, r.low, r.high) for k, r in enumerate(ranges)],
+        "range int, column_name string, low double, high double",
     )
+    held = values.join(F.broadcast(listed), "column_name")
+    return held.filter(F.col("value").between(F.col("low"), F.col("high"))).select("range", "low", "high", "value")
 
 
 def _step() -> Column:
@@ -95,13 +91,12 @@ def order_statistics(
     found = {}
     if narrow:
         ranks = [sorted({rank - r.before for (_, rank), own in held.items() if own == r}) for r in narrow]
-        picked = F.transform(
-            F.get(F.array(*[F.array(*map(F.lit, own)) for own in ranks]), F.col("range")),
-            lambda rank: F.get("ordered", rank),
-        )
-        ordered = _in_ranges(values, narrow).groupBy("range").agg(F.array_sort(F.collect_list("value")).alias("ordered"))
-        for row in ordered.select("range", picked.alias("picked")).collect():
+        up_to = Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        places = _in_ranges(values, narrow).groupBy("range", "value").agg(F.count("value").alias("n"))
+        places = places.withColumn("end", F.sum("n").over(up_to))
+        own_ranks = F.get(F.array(*[F.array(*map(F.lit, own)) for own in ranks]), F.col("range"))
+        here = F.filter(own_ranks, lambda rank: (rank < F.col("end")) & (rank >= F.col("end") - F.col("n")))
+        for row in places.select("range", "value", F.explode(here).alias("rank")).collect():
             whole = narrow[row["range"]]
-            for rank, value in zip(ranks[row["range"]], row["picked"]):
-                found[whole, whole.before + rank] = value
+            found[whole, whole.before + row["rank"]] = row["value"]
     return {(name, rank): found.get((own, rank), own.low) for (name, rank), own in held.items()}
