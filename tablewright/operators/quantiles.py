@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.versions import number_within_key
+
 STEPS = 1000
 #: Most values that are put in order in one task.
 SORTED_VALUES = 1 << 20
@@ -100,3 +102,17 @@ def order_statistics(
             whole = narrow[row["range"]]
             found[whole, whole.before + row["rank"]] = row["value"]
     return {(name, rank): found.get((own, rank), own.low) for (name, rank), own in held.items()}
+
+
+def median_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, median) of the non-null values per key, halfway between the two middle
+    ones if their number is even.
+
+    Values are numbered within their key by ranges, so a key that holds a large
+    share of all rows is spread over many tasks, however many distinct values it has.
+    """
+    known = df.select(*keys, value).dropna(subset=[*keys, value])
+    counts = known.groupBy(*keys).agg(F.count(value).alias("__n"))
+    numbered = number_within_key(known, keys, value, "__place").join(counts, list(keys))
+    middle = numbered.filter(F.abs(2 * F.col("__place") - F.col("__n") - 1) <= 1)
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
