@@ -8,14 +8,16 @@ is inferred from its characters; then
 * if it mixes letter cases, digits or signs, its likelihood as ordinary text is
   held against that as random characters of its encoding. Text uses its letters
   unevenly and seldom changes between cases, digits and signs;
-* if it has only one kind of character, a chi-squared statistic against a uniform
-  alphabet is compared with what ordinary text of that length would give;
-* the same statistic rules out strings that repeat few characters, and a runs test and a lag-one serial correlation rule out ordered strings such
-  as alphabets and counters, which use their characters evenly but not freely.
-
-A document's strings are tested together, except for those more likely to be
-text than random, so that words and paths don't make the test stricter: the Benjamini-Hochberg procedure,
-with p-values weighted by length, bounds the share of false finds. Long
+* if it has letters of one case only, the likelihood as text follows how often
+  text uses each letter and how it alternates between vowels and consonants;
+* if it has digits only, a chi-squared statistic against a uniform alphabet is
+  compared with what ordinary numbers of that length would give;
+* the same statistic rules out strings that repeat few characters, and a runs test
+  and a lag-one serial correlation rule out ordered strings such as alphabets and
+  counters, which use their characters evenly but not freely.
+
+All long strings of a document are tested together: the Benjamini-Hochberg
+procedure, with p-values weighted by length, bounds the share of false finds. Long
 strings, in which chance hardly looks like order, get the larger weights.
 
 Everything runs inside one projection: rows are neither moved nor grouped.
@@ -24,6 +26,7 @@ Everything runs inside one projection: rows are neither moved nor grouped.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +60,10 @@ _LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4,
 #: at the start, in words, names, numbers and paths.
 _NEXT = (86, 4, 2, 8, 45, 45, 3, 7, 3, 2, 75, 20, 55, 17, 18, 10, 55, 20, 15, 10)
 
+_VOWELS = "aeiou"
+#: Per cent of vowels and consonants after each of these in ordinary text.
+_ALTERNATION = (15.0, 85.0, 52.5, 47.5)
+
 _ONE_CASE = r"^([0-9a-fA-F]+|[0-9A-Z]+)$"
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -89,6 +96,12 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, also where it is used for
+    every element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _text_log_likelihood(value: Column) -> Column:
     """Logarithm of the chance that ordinary text has these characters."""
     share = [p / sum(_LETTERS) for p in _LETTERS]
@@ -106,9 +119,32 @@ def _text_log_likelihood(value: Column) -> Column:
     return F.aggregate(at, start, step, lambda done: done["sum"])
 
 
+def _letters_log_likelihood(value: Column) -> Column:
+    """The same for a string of lower-case letters."""
+    share = [p / sum(_LETTERS) for p in _LETTERS]
+    vowels = sum(p for c, p in zip(_CHARACTERS, share) if c in _VOWELS)
+    own = F.array(*[F.lit(math.log(p)) for p in share])
+    alternation = [p / 100 / whole for p, whole in zip(_ALTERNATION, (vowels, 1 - vowels) * 2)]
+    change = F.array(*[F.lit(math.log(p)) for p in (*alternation, 1.0, 1.0)])
+    at = F.transform(
+        F.split(value, ""),
+        lambda c: F.struct(
+            (F.instr(F.lit(_CHARACTERS), c) - 1).alias("letter"),
+            F.when(F.instr(F.lit(_VOWELS), c) > 0, 0).otherwise(1).alias("kind"),
+        ),
+    )
+    start = F.struct(F.lit(2).alias("kind"), F.lit(0.0).alias("sum"))
+
+    def step(done: Column, a: Column) -> Column:
+        chance = F.get(own, a["letter"]) + F.get(change, done["kind"] * 2 + a["kind"])
+        return F.struct(a["kind"].alias("kind"), (done["sum"] + chance).alias("sum"))
+
+    return F.aggregate(at, start, step, lambda done: done["sum"])
+
+
 def _measured(span: Column) -> Column:
     """Add the string's alphabet positions, alphabet size, text's chance of equal
-    characters and the logarithm of its likelihood as text."""
+    characters and the logarithm of its likelihood as text over that as random."""
     value = span["value"]
 
     def of_encoding(pick) -> Column:
@@ -120,19 +156,22 @@ def _measured(span: Column) -> Column:
 
     plain = F.when(value.rlike(_ONE_CASE), F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
     alphabet = of_encoding(lambda e: F.lit(e[2]))
+    length = F.length(value)
+    as_text = F.when(
+        value.rlike(r"^([a-z]+|[A-Z]+)$"), _letters_log_likelihood(F.lower(value)) + length * math.log(26)
+    ).otherwise(_text_log_likelihood(value) + length * of_encoding(lambda e: F.lit(math.log(len(e[2])))))
     return F.struct(
         span.alias("span"),
         F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c).cast("double")).alias("at"),
         of_encoding(lambda e: F.lit(float(len(e[2])))).alias("letters"),
         of_encoding(lambda e: F.lit(e[3])).alias("repeat"),
-        _text_log_likelihood(value).alias("as_text"),
-        value.rlike(r"^([a-z]+|[A-Z]+|[0-9]+)$").alias("one_kind"),
+        as_text.alias("as_text"),
+        value.rlike(r"^[0-9]+$").alias("digits"),
     )
 
 
 def _tested(m: Column) -> Column:
-    """The p-value of the string under ordinary text, 1 if it is ordered, and
-    whether it is more likely random than text."""
+    """The p-value of the string under ordinary text, 1 if it is ordered."""
     at, letters = m["at"], m["letters"]
     n = F.size(at).cast("double")
     counts = F.transform(F.array_distinct(at), lambda a: F.size(F.filter(at, lambda b: a == b)).cast("double"))
@@ -140,39 +179,42 @@ def _tested(m: Column) -> Column:
     excess = (n - 1) * (letters * m["repeat"] - 1)
     uneven = _normal_cdf((chi - (letters - 1 + excess)) / F.sqrt(2 * (letters - 1 + 2 * excess)))
     # Text reaches a likelihood ratio of x with a chance of at most 1 / x.
-    ratio = m["as_text"] + n * F.log(letters)
     varied = chi < letters - 1 + 5 * F.sqrt(2 * (letters - 1))
-    unlike_text = F.when(m["one_kind"], uneven).when(varied, F.exp(F.least(ratio, F.lit(0.0)))).otherwise(1.0)
+    unlike_text = F.when(m["digits"], uneven).when(varied, F.exp(F.least(m["as_text"], F.lit(0.0)))).otherwise(1.0)
 
     high = F.transform(at, lambda a: F.when(2 * a > letters, 1.0).otherwise(0.0))
     n_high = _sum(high)
     n_low = n - n_high
-    following = F.slice(at, 2, F.size(at))
     changes = _sum(F.zip_with(F.slice(high, 2, F.size(high)), high, lambda b, a: F.when(b != a, 1.0).otherwise(0.0)))
     expected = 2 * n_high * n_low / n
     runs = F.when(expected > 1, F.abs(changes - expected) / F.sqrt(expected * (expected - 1) / (n - 1))).otherwise(99.0)
 
-    mean = _sum(at) / n
-    spread = _sum(F.transform(at, lambda a: (a - mean) * (a - mean)))
-    together = _sum(
-        F.zip_with(at, following, lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0)))
-    )
-    serial = F.when(spread > 0, F.abs(together / spread) * F.sqrt(n)).otherwise(99.0)
+    def correlation(off: Column) -> Column:
+        """Of neighbours, given how far each position is off the mean."""
+        spread = _sum(F.transform(off, lambda a: a * a))
+        together = _sum(F.zip_with(off, F.slice(off, 2, F.size(off)), lambda a, b: F.coalesce(a * b, F.lit(0.0))))
+        return F.when(spread > 0, F.abs(together / spread) * F.sqrt(n)).otherwise(99.0)
+
+    serial = _with(_with(_sum(at) / n, lambda mean: F.transform(at, lambda a: a - mean)), correlation)
     p = F.when((runs < 3.3) & (serial < 3.3), unlike_text).otherwise(1.0)
-    return F.struct(p.alias("p"), n.alias("n"), m["span"].alias("span"), (ratio < 0).alias("likely"))
+    return F.struct(p.alias("p"), n.alias("n"), m["span"].alias("span"))
 
 
 def _discovered(tests: Column, false_share: float) -> Column:
     """Spans that pass the length-weighted Benjamini-Hochberg procedure."""
     count = F.size(tests)
-    mean = _sum(F.transform(tests, lambda t: t["n"])) / count
-    ranked = F.array_sort(
-        F.transform(tests, lambda t: F.struct((t["p"] * mean / t["n"]).alias("p"), t["span"].alias("span")))
+    weighted = _with(
+        _sum(F.transform(tests, lambda t: t["n"])) / count,
+        lambda mean: F.transform(tests, lambda t: F.struct((t["p"] * mean / t["n"]).alias("p"), t["span"].alias("span"))),
     )
-    bound = F.array_max(
-        F.transform(ranked, lambda t, i: F.when(t["p"] <= false_share * (i + 1) / count, t["p"]).otherwise(-1.0))
-    )
-    return F.transform(F.filter(ranked, lambda t: t["p"] <= bound), lambda t: t["span"])
+
+    def passed(ranked: Column) -> Column:
+        bound = F.array_max(
+            F.transform(ranked, lambda t, i: F.when(t["p"] <= false_share * (i + 1) / count, t["p"]).otherwise(-1.0))
+        )
+        return _with(bound, lambda b: F.transform(F.filter(ranked, lambda t: t["p"] <= b), lambda t: t["span"]))
+
+    return _with(F.array_sort(weighted), passed)
 
 
 def _with_spans(docs: DataFrame, kept: list[Column], text_col: str, false_share: float) -> DataFrame:
@@ -194,7 +236,6 @@ def _with_spans(docs: DataFrame, kept: list[Column], text_col: str, false_share:
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     measured = base.select("row", "text", "base", F.transform(F.filter("random", apart), _measured).alias("measured"))
     tests = measured.select("row", "text", "base", F.transform("measured", _tested).alias("tests"))
-    tests = tests.withColumn("tests", F.filter("tests", lambda t: t["likely"] | (t["p"] < false_share)))
     spans = F.when(F.size("tests") > 0, F.concat("base", _discovered(F.col("tests"), false_share)))
     return tests.select("row", "text", F.array_sort(F.coalesce(spans, F.col("base"))).alias("spans"))
 
