@@ -651,18 +651,27 @@ def yearly_batches(sales: DataFrame, first_id: int = 0) -> list[tuple[int, DataF
 def apply_new_sales(sales: DataFrame, work_dir: str) -> DataFrame:
     """Bring the cleaned table under ``work_dir`` up to date with ``sales``.
 
-    Sales whose id was in no earlier batch form new yearly batches, late sales
-    of years already applied included. A batch that a stop left unfinished
-    counts as not received.
+    Sales that were in no earlier batch form new yearly batches, late sales of
+    years already applied included. A batch that a stop left unfinished counts as
+    not received. Once a received sale was corrected or removed, batches that used
+    it no longer hold, and a new table is started beside the old one.
     """
     spark = sales.sparkSession
-    base = work_dir.rstrip("/")
+    tables = [int(name.partition("=")[2]) for name in list_subfolders(spark, work_dir)]
+    current = max(tables, default=0)
+    base = f"{work_dir.rstrip('/')}/table={current}"
     touched = BatchLog(spark, f"{base}/touched")
     ids = [int(name.partition("=")[2]) for name in list_subfolders(spark, f"{base}/received")]
     applied = [i for i in ids if is_complete(spark, touched.batch_path(i))]
     if applied:
         received = spark.read.parquet(*[f"{base}/received/batch={i}" for i in applied])
-        sales = sales.join(received.select("UniqueID"), "UniqueID", "left_anti").select(sales.columns)
+        content = lambda df: df.select("UniqueID", F.xxhash64(*sales.columns).alias("__content"))
+        known = ["UniqueID", "__content"]
+        if received.columns != sales.columns or not content(received).join(content(sales), known, "left_anti").isEmpty():
+            base, applied = f"{work_dir.rstrip('/')}/table={current + 1}", []
+        else:
+            hashed = sales.withColumn("__content", F.xxhash64(*sales.columns))
+            sales = hashed.join(content(received), known, "left_anti").select(sales.columns)
     batches = yearly_batches(sales, max(applied, default=-1) + 1)
     return incremental_clean(batches, base) if batches else read_incremental(spark, base, clean(sales).schema)
 

@@ -6,6 +6,7 @@ import os
 import re
 import shutil
 
+from pyspark.sql import functions as F
 from support import assert_same_rows, spark_rows, tables_dir
 
 from tablewright.functions import text_to_double
@@ -90,6 +91,15 @@ def test_late_sales_reach_the_cleaned_table(spark, tmp_path):
     H.apply_new_sales(sales.filter("UniqueID % 2 = 0"), work)
     for _ in range(2):  # The second call finds nothing new.
         assert_same_rows(spark_rows(H.apply_new_sales(sales, work)), spark_rows(H.clean(sales)))
+    assert os.listdir(work) == ["table=0"]
+
+
+def test_corrected_and_removed_sales_leave_the_cleaned_table(spark, tmp_path):
+    sales = spark.read.parquet(f"{tables_dir('odd')}/housing_sales.parquet").filter("year(SaleDate) < 2015")
+    corrected = sales.withColumn("SalePrice", F.expr("if(UniqueID % 9 = 0, SalePrice + 1, SalePrice)"))
+    work = str(tmp_path / "incremental")
+    for received in (sales, corrected, corrected.filter("UniqueID % 7 > 0"), sales):
+        assert_same_rows(spark_rows(H.apply_new_sales(received, work)), spark_rows(H.clean(received)))
 
 
 def test_a_new_run_keeps_no_tables_of_an_older_one(spark, tmp_path):
