@@ -657,7 +657,7 @@ def apply_new_sales(sales: DataFrame, work_dir: str) -> DataFrame:
     it no longer hold, and a new table is started beside the old one.
     """
     spark = sales.sparkSession
-    tables = [int(name.partition("=")[2]) for name in list_subfolders(spark, work_dir)]
+    tables = [int(name[6:]) for name in list_subfolders(spark, work_dir) if name.startswith("table=")]
     current = max(tables, default=0)
     base = f"{work_dir.rstrip('/')}/table={current}"
     touched = BatchLog(spark, f"{base}/touched")

@@ -98,6 +98,7 @@ def test_corrected_and_removed_sales_leave_the_cleaned_table(spark, tmp_path):
     sales = spark.read.parquet(f"{tables_dir('odd')}/housing_sales.parquet").filter("year(SaleDate) < 2015")
     corrected = sales.withColumn("SalePrice", F.expr("if(UniqueID % 9 = 0, SalePrice + 1, SalePrice)"))
     work = str(tmp_path / "incremental")
+    os.makedirs(f"{work}/notes")  # Other folders there are left alone.
     for received in (sales, corrected, corrected.filter("UniqueID % 7 > 0"), sales):
         assert_same_rows(spark_rows(H.apply_new_sales(received, work)), spark_rows(H.clean(received)))
 
