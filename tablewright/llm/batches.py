@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 2 << 20
+#: Text handled at once. The words and arrays made from it take many times its size.
+PART_BYTES = 1 << 19
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -18,6 +19,17 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
 
+def row_parts(batch: pa.RecordBatch, column: int, part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``part_bytes`` in a column of texts or bytes.
+    A longer value makes a slice of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // part_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def text_parts(
     batches: Iterable[pa.RecordBatch], part_bytes: int = PART_BYTES
 ) -> Iterator[tuple[pa.Array, list[str | None]]]:
@@ -27,13 +39,9 @@ def text_parts(
     part of its own, so no text is cut.
     """
     for batch in batches:
-        texts = batch.column(batch.num_columns - 1)
-        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // part_bytes
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-        for start, end in zip(cuts, cuts[1:]):
-            if end > start:
-                yield batch.column(0).slice(start, end - start), texts.slice(start, end - start).to_pylist()
+        last = batch.num_columns - 1
+        for part in row_parts(batch, last, part_bytes):
+            yield part.column(0), part.column(last).to_pylist()
 
 
 def keep_by_text(
@@ -41,13 +49,13 @@ def keep_by_text(
 ) -> DataFrame:
     """The documents, with all their columns, whose text ``keeps`` marks as true.
 
-    Each batch of rows goes to Python once and comes back filtered.
+    Each batch of rows goes to Python once and comes back filtered, in parts.
     """
     position = docs.columns.index(text_col)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [mark for _, texts in text_parts([batch.select([position])], part_bytes) for mark in keeps(texts)]
-            yield batch.filter(pa.array(marks, pa.bool_()))
+            for part in row_parts(batch, position, part_bytes):
+                yield part.filter(pa.array(keeps(part.column(position).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(select, docs.schema)

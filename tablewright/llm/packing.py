@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import id_and_text, text_parts
+from tablewright.llm.batches import id_and_text, row_parts, text_parts
 from tablewright.llm.shingles import mixed
 from tablewright.llm.tokens import encoder
 from tablewright.session import work_path
@@ -132,7 +132,7 @@ def pack(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dtype = encoder(tokenizer_path).dtype
-        for batch in batches:
+        for batch in (part for rows in batches for part in row_parts(rows, rows.schema.get_field_index("tokens"))):
             index, starts, pieces = [], [], []
             at = batch["at"].to_numpy()
             for k, (tokens, begin) in enumerate(zip(batch["tokens"].to_pylist(), at.tolist())):

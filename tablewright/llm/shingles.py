@@ -12,7 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_BYTES = 1 << 21
+#: Bytes hashed in one pass, which takes some forty times as much memory.
+_CHUNK_BYTES = 1 << 18
 
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)

@@ -5,13 +5,16 @@ small made-up rows with nulls, empty and odd texts, repeats and clashing names.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tablewright.llm import bpe, jaccard, language, main_text, packing, quality, secrets, token_files, toxicity
+from tablewright.llm.batches import text_parts
 from tablewright.llm.tokens import TextEncoder
 
 ODD = [None, "", " \n\t ", "42 %", "a", "é" * 3000, "x " * 2000, "İıß ΑΣ \x1c\x85 <|endoftext|> 中😀\0", "same text here", "same text here"]
@@ -96,6 +99,19 @@ def test_quality_counts_and_cascade(spark):
     assert quality.rule_order(_docs(spark, texts), [slow, ("all", lambda d: True)])[0] == 1
 
 
+def test_quality_counts_of_a_large_batch_take_little_memory():
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(300)) for _ in range(4000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    tracemalloc.start()
+    try:
+        words = sum(len(d.words) for _, part in text_parts([batch]) for d in quality.documents(part))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 300 * len(texts) and peak < 40 << 20
+
+
 def test_tokens_equal_the_library(tmp_path):
     rng = random.Random(3)
     letters = [*"abcdeinrst  '.,\n12éΣßİ中😀́\x1c\x85\xa0\0", "<|endoftext|>", "'ll", "  "]
